@@ -185,4 +185,4 @@ def select_users(df: DataFrame, targets: DataFrame | list, key: str = "user_id")
     if isinstance(targets, list):
         return df.filter(F.col(key).isin(targets))
     ids = targets.select(F.col("user_id").alias(key)).filter(F.col(key).isNotNull())
-    return df.join(ids, key, "left_semi")
+    return df.join(ids, key, "left_semi").select(*df.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.operators.blocked import top_k_inner_product
+from tunelens.operators.prepare import select_users
 from tunelens.operators.topk import rank_within
 
 
@@ -23,9 +24,7 @@ def top_candidates(user_factors: DataFrame, track_factors: DataFrame, k: int = 1
     listeners with a semi join before any block is formed, which is the cheap
     path when few listeners are asked for.
     """
-    users = user_factors if targets is None else user_factors.join(
-        targets.select("user_id").filter(F.col("user_id").isNotNull()), "user_id", "left_semi"
-    )
+    users = user_factors if targets is None else select_users(user_factors, targets)
     return top_k_inner_product(users, track_factors, k, "user_id", "track_id")
 
 
