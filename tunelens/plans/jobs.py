@@ -447,3 +447,37 @@ def serve_report_requests(spark: SparkSession, data_dir: str, out_dir: str | Non
     written = spark.read.parquet(f"{out_dir}/answers")
     write_text_per_key(written.filter(F.col("status") == "ok"), f"{out_dir}/text", "request_id", "report")
     return written
+
+
+# Incremental batches -----------------------------------------------------------
+
+
+def _merged_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None):
+    from tunelens.streaming.merge import FactsTable
+
+    t = _tables(spark, data_dir)
+    table = FactsTable(spark, out_dir or _run_dir(spark, "merged"), t.tracks, t.users)
+    day = F.date_format("LoadedAt", "yyyyMMdd").cast("long")
+    table.merge_many(t.plays.withColumn("_day", day), "_day")
+    return table
+
+
+def merge_play_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the play log into facts in daily batches of LoadedAt; return the merged facts."""
+    return _merged_by_day(spark, data_dir, out_dir).facts()
+
+
+def upsert_user_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Listener stats kept by per-batch upserts, with the date of the last batch that touched each."""
+    table = _merged_by_day(spark, data_dir, out_dir)
+    merged = table.facts_with_batch()
+    last = merged.groupBy("user_id").agg(F.max("batch").alias("_b"))
+    stats = summaries.user_stats(merged.drop("batch"))
+    return stats.join(last, "user_id").select(
+        "user_id",
+        "total_songs",
+        "total_artists",
+        "total_listens",
+        "play_count",
+        F.to_date(F.col("_b").cast("string"), "yyyyMMdd").alias("updated_through"),
+    )

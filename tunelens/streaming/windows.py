@@ -1,0 +1,180 @@
+"""Event-time counts of plays per hour or per day with a fixed lateness.
+
+A play counts in its period (the hour, or the calendar date, of its play
+time) only if it reached the log at most ``lateness`` after the period ended;
+later plays go to a late-rows output instead. The rule is applied per row on
+the play's own arrival time, so results do not depend on batch boundaries.
+The watermark on the play time (lateness plus one period) closes a period only
+once every later arrival would be late anyway, given that plays reach the log
+after they happen; each period is then emitted once, in append mode.
+Distinct listeners are counted with a second, chained windowed aggregation
+over (period, listener) groups, so no set of ids is collected per period.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tunelens.functions.dates import event_time, parse_played_at, wall_clock
+from tunelens.operators.prepare import clean_tracks, typed_users
+
+
+def survived_plays(raw: DataFrame, tracks: DataFrame, users: DataFrame) -> DataFrame:
+    """Typed plays with a play time that join a clean track and a known user."""
+    typed = raw.select(
+        F.col("EventID").alias("event_id"),
+        F.col("CustID").alias("user_id"),
+        F.col("TrackId").alias("track_id"),
+        parse_played_at("DateTime").alias("played_at"),
+        F.col("Mobile").alias("mobile"),
+        F.col("LoadedAt").alias("loaded_at"),
+    ).filter(F.col("played_at").isNotNull())
+    return typed.join(clean_tracks(tracks).select("track_id"), "track_id").join(
+        typed_users(users).select("user_id"), "user_id"
+    )
+
+
+def _period(played_at, period: str):
+    if period == "hour":
+        start = F.date_trunc("hour", played_at).cast("timestamp_ntz")
+        return start, start + F.expr("INTERVAL 1 HOUR")
+    start = F.to_date(played_at)
+    return start, F.date_add(start, 1).cast("timestamp_ntz")
+
+
+def _period_start(window_start, period: str):
+    start = wall_clock(window_start)
+    return start if period == "hour" else F.to_date(start)
+
+
+def split_on_lateness(plays: DataFrame, period: str, lateness_hours: int) -> tuple[DataFrame, DataFrame]:
+    """(on-time, late) plays under the per-row rule loaded_at <= period end + lateness."""
+    start, end = _period(F.col("played_at"), period)
+    tagged = plays.withColumn("period_start", start).withColumn(
+        "deadline", end + F.make_interval(hours=F.lit(lateness_hours))
+    )
+    on_time = tagged.filter(F.col("loaded_at") <= F.col("deadline"))
+    late = tagged.filter(F.col("loaded_at") > F.col("deadline"))
+    return on_time, late
+
+
+def period_counts_stream(on_time: DataFrame, period: str, lateness_hours: int) -> DataFrame:
+    """Streaming append-mode counts per period from on-time plays.
+
+    Duplicates of a play are dropped within the watermark: a copy arriving
+    after its period closed is late by the per-row rule.
+    """
+    length = "1 hour" if period == "hour" else "1 day"
+    delay = f"{lateness_hours + (1 if period == 'hour' else 24)} hours"
+    timed = on_time.withColumn("_et", event_time("played_at"))
+    deduped = timed.withWatermark("_et", delay).dropDuplicatesWithinWatermark(["event_id"])
+    per_listener = deduped.groupBy(F.window("_et", length).alias("w"), "user_id").agg(
+        F.count("*").alias("plays"),
+        F.count_if(F.col("mobile") == 1).alias("mobile_plays"),
+    )
+    return per_listener.groupBy(F.window(F.window_time("w"), length).alias("w2")).agg(
+        F.sum("plays").alias("plays"),
+        F.count("*").alias("listeners"),
+        F.sum("mobile_plays").alias("mobile_plays"),
+    )
+
+
+def period_counts_batch(plays: DataFrame, tracks: DataFrame, users: DataFrame, period: str, lateness_hours: int) -> DataFrame:
+    """The same counts over a static play log: every period, closed or not.
+
+    Used to finish the periods still open when a bounded stream ends (its
+    watermark never passes the last periods) and as the exact reference.
+    """
+    from tunelens.operators.prepare import first_deliveries
+
+    firsts = first_deliveries(plays).select(
+        F.col("event_id").alias("EventID"),
+        F.col("user_id").alias("CustID"),
+        F.col("track_id").alias("TrackId"),
+        F.col("raw_datetime").alias("DateTime"),
+        F.col("mobile").alias("Mobile"),
+        F.col("loaded_at").alias("LoadedAt"),
+    )
+    on_time, _ = split_on_lateness(survived_plays(firsts, tracks, users), period, lateness_hours)
+    return on_time.groupBy("period_start").agg(
+        F.count("*").cast("bigint").alias("plays"),
+        F.count_distinct("user_id").cast("bigint").alias("listeners"),
+        F.count_distinct("track_id").cast("bigint").alias("tracks"),
+        F.count_if(F.col("mobile") == 1).cast("bigint").alias("mobile_plays"),
+    )
+
+
+def start_period_streams(
+    raw_stream: DataFrame,
+    tracks: DataFrame,
+    users: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    period: str,
+    lateness_hours: int,
+    available_now: bool = True,
+) -> list:
+    """Start the closed-period counts and late-rows streams; with ``available_now`` wait for them.
+
+    Writes ``<out_dir>/closed`` (one row per closed period, emitted once),
+    ``<out_dir>/late`` (late plays) and, for daily periods,
+    ``<out_dir>/closed_tracks`` (distinct tracks per closed day).
+    """
+    plays = survived_plays(raw_stream, tracks, users)
+    on_time, late = split_on_lateness(plays, period, lateness_hours)
+    counts = period_counts_stream(on_time, period, lateness_hours).select(
+        _period_start(F.col("w2.start"), period).alias("period_start"),
+        F.col("plays").cast("bigint"),
+        F.col("listeners").cast("bigint"),
+        F.col("mobile_plays").cast("bigint"),
+    )
+
+    def start(df: DataFrame, name: str, mode: str = "append"):
+        w = df.writeStream.format("parquet").outputMode(mode).option("checkpointLocation", f"{checkpoint_dir}/{name}")
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+        return w.start(f"{out_dir}/{name}")
+
+    queries = [start(counts, "closed"), start(late.select("event_id", "user_id", "played_at", "loaded_at", "period_start"), "late")]
+    if period == "day":
+        length = "1 day"
+        delay = f"{lateness_hours + 24} hours"
+        per_track = (
+            on_time.withColumn("_et", event_time("played_at"))
+            .withWatermark("_et", delay)
+            .dropDuplicatesWithinWatermark(["event_id"])
+            .groupBy(F.window("_et", length).alias("w"), "track_id")
+            .agg(F.count("*").alias("n"))
+            .groupBy(F.window(F.window_time("w"), length).alias("w2"))
+            .agg(F.count("*").cast("bigint").alias("tracks"))
+            .select(_period_start(F.col("w2.start"), period).alias("period_start"), "tracks")
+        )
+        queries.append(start(per_track, "closed_tracks"))
+    if available_now:
+        for q in queries:
+            q.awaitTermination()
+    return queries
+
+
+def final_period_counts(
+    closed: DataFrame,
+    plays: DataFrame,
+    tracks: DataFrame,
+    users: DataFrame,
+    period: str,
+    lateness_hours: int,
+    closed_tracks: DataFrame | None = None,
+) -> DataFrame:
+    """Closed periods as the stream emitted them, plus the periods still open at end of input.
+
+    A bounded stream's watermark never passes its last periods; at end of
+    input they are final, so they are computed from the same rule over the
+    plays of those periods only.
+    """
+    batch = period_counts_batch(plays, tracks, users, period, lateness_hours)
+    if period == "day" and closed_tracks is not None:
+        closed = closed.join(closed_tracks, "period_start", "left")
+    else:
+        closed = closed.withColumn("tracks", F.lit(None).cast("bigint"))
+    open_periods = batch.join(closed.select("period_start"), "period_start", "left_anti")
+    return closed.unionByName(open_periods.select(*closed.columns))
