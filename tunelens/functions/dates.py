@@ -63,7 +63,8 @@ def days_between(start: Column | str, as_of: str) -> Column:
     return F.datediff(F.lit(as_of).cast("date"), F.to_date(_col(start)))
 
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def event_time(ts_ntz: Column | str) -> Column:
@@ -73,9 +74,9 @@ def event_time(ts_ntz: Column | str) -> Column:
     epoch keeps window boundaries on the written hours and dates whatever the
     session time zone.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(ts_ntz)))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts_ntz)))
 
 
 def wall_clock(ts: Column | str) -> Column:
     """Inverse of :func:`event_time`: back to a ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch_ntz())

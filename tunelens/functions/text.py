@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # The two labels of the persona format, matched ignoring case and any
 # asterisks (markdown bold) around them; group 1 is the rest of the line.
-TITLE_LABEL = r"(?i)[*]*[ \t]*main character energy[ \t]*[*]*[ \t]*:[ \t*]*([^\n]*)"
-TASTE_LABEL = r"(?i)[*]*[ \t]*music taste[ \t]*[*]*[ \t]*:[ \t*]*([^\n]*)"
+TITLE_LABEL = r"(?i)[*]*[ \t]*main character energy[ \t]*[*]*[ \t]*:[*]*([^\n]*)"
+TASTE_LABEL = r"(?i)[*]*[ \t]*music taste[ \t]*[*]*[ \t]*:[*]*([^\n]*)"
 
 # Separator between the persona title and its description: space, hyphen, space.
 TITLE_SEPARATOR = " - "

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tunelens.operators.summaries import track_popularity, user_stats
 from tunelens.sources.tables import PLAYS_SCHEMA
-from tunelens.streaming.merge import FactsTable, _exists
+from tunelens.streaming.merge import FactsTable, _has_batches
 
 
 def read_play_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -35,10 +35,11 @@ class KeyedUpserts:
     Re-running a batch rewrites its own partition with the same rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema=None):
         self.spark = spark
         self.path = path
         self.keys = keys
+        self.schema = schema
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         (
@@ -50,7 +51,7 @@ class KeyedUpserts:
         )
 
     def current(self) -> DataFrame | None:
-        if not _exists(self.spark, self.path):
+        if not _has_batches(self.spark, self.path):
             return None
         log = self.spark.read.parquet(self.path)
         latest = log.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
