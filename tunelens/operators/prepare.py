@@ -47,17 +47,17 @@ def typed_plays(plays: DataFrame) -> DataFrame:
 def typed_tracks(tracks: DataFrame) -> DataFrame:
     """One catalogue line per TrackId with shared column names.
 
-    Repeated lines of a track are identical copies, so any one of them stands
-    for the track; the smallest line is taken so the choice is deterministic.
-    The de-duplication is a hash aggregate with a map-side partial step, so a
-    track repeated many times never crowds one task.
+    Lines with equal TrackId are identical copies, so de-duplicating whole
+    lines leaves one line per track. Grouping on the line's columns is a hash
+    aggregate with a map-side partial step, so a track repeated many times
+    never crowds one task.
     """
-    line = F.min(F.struct(F.col("Title").alias("title"), F.col("Artist").alias("artist"), F.col("Length").alias("length")))
-    return (
-        tracks.groupBy(F.col("TrackId").alias("track_id"))
-        .agg(line.alias("l"))
-        .select("track_id", "l.title", "l.artist", "l.length")
-    )
+    return tracks.select(
+        F.col("TrackId").alias("track_id"),
+        F.col("Title").alias("title"),
+        F.col("Artist").alias("artist"),
+        F.col("Length").alias("length"),
+    ).distinct()
 
 
 def clean_tracks(tracks: DataFrame) -> DataFrame:
@@ -78,33 +78,22 @@ def typed_users(users: DataFrame) -> DataFrame:
 def first_deliveries(plays: DataFrame) -> DataFrame:
     """One row per EventID: the content of its earliest delivery.
 
-    Rows with equal EventID and LoadedAt are identical, so the minimum of a
-    struct led by ``loaded_at`` picks the earliest delivery deterministically.
-    The raw DateTime text is kept as ``raw_datetime`` for quarantine output.
+    Rows with equal EventID and LoadedAt are identical, so each column is taken
+    with ``min_by(column, LoadedAt)``. Separate aggregate expressions let
+    Catalyst drop the ones a query does not use, so a job that needs only ids
+    reads only id columns from the scan, and fixed-width columns keep the
+    aggregation hash-based. The raw DateTime text is kept as ``raw_datetime``
+    for quarantine output.
     """
-    first = F.min(
-        F.struct(
-            F.col("LoadedAt").alias("loaded_at"),
-            F.col("CustID").alias("user_id"),
-            F.col("TrackId").alias("track_id"),
-            F.col("DateTime").alias("raw_datetime"),
-            F.col("Mobile").alias("mobile"),
-            F.col("ZipCode").alias("listening_zip"),
-        )
-    ).alias("d")
-    return (
-        plays.groupBy(F.col("EventID").alias("event_id"))
-        .agg(first)
-        .select(
-            "event_id",
-            "d.user_id",
-            "d.track_id",
-            parse_played_at("d.raw_datetime").alias("played_at"),
-            "d.mobile",
-            "d.listening_zip",
-            "d.loaded_at",
-            "d.raw_datetime",
-        )
+    at = F.col("LoadedAt")
+    return plays.groupBy(F.col("EventID").alias("event_id")).agg(
+        F.min_by("CustID", at).alias("user_id"),
+        F.min_by("TrackId", at).alias("track_id"),
+        F.min_by(parse_played_at("DateTime"), at).alias("played_at"),
+        F.min_by("Mobile", at).alias("mobile"),
+        F.min_by("ZipCode", at).alias("listening_zip"),
+        F.min(at).alias("loaded_at"),
+        F.min_by("DateTime", at).alias("raw_datetime"),
     )
 
 

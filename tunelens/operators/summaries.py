@@ -21,13 +21,11 @@ def user_track_totals(facts: DataFrame) -> DataFrame:
     The squared count reproduces how the original service weighted listens:
     a pair's count was copied onto each of its n rows and then summed.
     """
+    # title and artist depend on track_id only; grouping on them keeps the
+    # aggregation hash-based (a string buffer would force a sort-based one).
     return (
-        facts.groupBy("user_id", "track_id")
-        .agg(
-            F.any_value("title").alias("title"),
-            F.any_value("artist").alias("artist"),
-            F.count("*").alias("play_count"),
-        )
+        facts.groupBy("user_id", "track_id", "title", "artist")
+        .agg(F.count("*").alias("play_count"))
         .withColumn("interaction_count", F.col("play_count") * F.col("play_count"))
         .select("user_id", "track_id", "title", "artist", "play_count", "interaction_count")
     )
@@ -90,22 +88,20 @@ def top_artists(facts: DataFrame, k: int = 5, by: str = "interaction_count") ->
 
 def played_tracks(facts: DataFrame) -> DataFrame:
     """Distinct (track_id, title, artist) with at least one play."""
-    return facts.groupBy("track_id").agg(F.any_value("title").alias("title"), F.any_value("artist").alias("artist"))
+    return facts.select("track_id", "title", "artist").distinct()
 
 
 def active_users(facts: DataFrame) -> DataFrame:
     """Distinct (user_id, name) with at least one usable play: the name lookup."""
-    return facts.groupBy("user_id").agg(F.any_value("name").alias("name"))
+    return facts.select("user_id", "name").distinct()
 
 
 def track_popularity(facts: DataFrame) -> DataFrame:
     """Per played track: plays by everyone and distinct listeners (from pair counts)."""
     return (
         user_track_totals(facts)
-        .groupBy("track_id")
+        .groupBy("track_id", "title", "artist")
         .agg(
-            F.any_value("title").alias("title"),
-            F.any_value("artist").alias("artist"),
             F.sum("play_count").cast("bigint").alias("plays"),
             F.count("*").cast("bigint").alias("listeners"),
         )
