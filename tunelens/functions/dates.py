@@ -27,9 +27,12 @@ def _col(c: Column | str) -> Column:
 def parse_played_at(text: Column | str) -> Column:
     """``M/d/yy H:mm`` text to ``timestamp_ntz`` in year 20yy, else null."""
     t = _col(text)
+    # Once the pattern matched, splitting on '/', ' ' and ':' gives exactly
+    # month, day, year, hour and minute: one regex test and one split per row.
+    parts = F.split(t, "[/ :]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(t, PLAYED_AT_PATTERN, i).cast("int")
+        return F.element_at(parts, i).cast("int")
 
     built = F.try_make_timestamp_ntz(
         F.lit(2000) + part(3), part(1), part(2), part(4), part(5), F.lit(0)

@@ -1,10 +1,9 @@
 """One function per job, each taking ``(spark, data_dir)`` and returning a DataFrame.
 
 ``data_dir`` holds the raw tables (``plays``, ``tracks``, ``users``,
-``lookups``, ``responses``) as Parquet. Jobs that the contracts of the
-service require to write outputs (facts, features, the recommender, exports)
-write them under the session's shared checkpoint folder and return the
-written table read back. Everything else is lazy: nothing runs until the
+``lookups``, ``responses``) as Parquet. Jobs whose product is a written
+table (facts, features, the recommender, exports) write it under the
+session's shared checkpoint folder and return the written table read back. Everything else is lazy: nothing runs until the
 caller acts on the result.
 """
 
@@ -226,10 +225,14 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     facts = _facts(spark, data_dir)
     write_table(encoding.artist_index(facts), f"{out_dir}/artist_index")
     artists = spark.read.parquet(f"{out_dir}/artist_index")
-    table, left_out = encoding.feature_table(facts, AS_OF, artists)
+    table, _ = encoding.feature_table(facts, AS_OF, artists)
     write_table(table, f"{out_dir}/features")
+    written = spark.read.parquet(f"{out_dir}/features")
+    # Plays left out for a null feature: every fact id absent from the written
+    # table (reads only event ids instead of recomputing the features).
+    left_out = facts.select("event_id").join(written.select("event_id"), "event_id", "left_anti")
     write_table(left_out, f"{out_dir}/left_out")
-    return spark.read.parquet(f"{out_dir}/features")
+    return written
 
 
 def approx_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
