@@ -386,31 +386,46 @@ def latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_responses(_tables(spark, data_dir).responses)
 
 
-def _profile_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _profile_inputs(
+    spark: SparkSession, data_dir: str, facts: DataFrame | None = None, targets: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Inputs of profiles and reports, for all active listeners or only ``targets``."""
     t = _tables(spark, data_dir)
-    facts = prepare.play_facts(t.plays, t.tracks, t.users)
+    facts = facts if facts is not None else prepare.play_facts(t.plays, t.tracks, t.users)
+    if targets is not None:
+        facts = prepare.select_users(facts, targets)
+    trained = shared_recommender(spark, data_dir)
+    recs = recommend.recommend_new_tracks(
+        trained.user_factors, trained.track_factors, summaries.top_songs(facts, 5), prepare.typed_tracks(t.tracks), 10, 5,
+        targets=facts.select("user_id").distinct(),
+    )
     matches = similar_listeners(spark, data_dir)
+    if targets is not None:
+        matches = prepare.select_users(matches, targets)
     return {
         "names": summaries.active_users(facts),
         "stats": summaries.user_stats(facts),
         "songs": summaries.top_songs(facts, 5),
         "artists": summaries.top_artists(facts, 5),
-        "recommendations": _new_tracks(spark, data_dir),
+        "recommendations": recs,
         "matches": matches,
         "latest": reports.latest_responses(t.responses),
         "responses": t.responses,
     }
 
 
-def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested profiles of every active listener (not written)."""
-    i = _profile_inputs(spark, data_dir)
+def _profiles_from(i: dict[str, DataFrame]) -> DataFrame:
     reasons = reports.similarity_reasons(i["responses"], i["matches"])
     return reports.user_profiles(
         i["names"], i["stats"], i["songs"], i["artists"], i["recommendations"], i["matches"], i["latest"], reasons
     )
 
 
+def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested profiles of every active listener (not written)."""
+    return _profiles_from(_profile_inputs(spark, data_dir))
+
+
 def export_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every profile as JSON Lines (nulls kept) and return the written records."""
     out_dir = out_dir or _run_dir(spark, "profiles")
@@ -484,3 +499,40 @@ def upsert_user_stats(spark: SparkSession, data_dir: str, out_dir: str | None =
         "play_count",
         F.to_date(F.col("_b").cast("string"), "yyyyMMdd").alias("updated_through"),
     )
+
+
+def refresh_profiles_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep profiles and reports current as daily batches of plays arrive.
+
+    The play log is merged in LoadedAt-day batches: every day but the last
+    builds the initial facts, profiles and reports; the last day is then
+    merged and only the listeners it touched get their profile and report
+    recomputed (over all facts so far, with the model held fixed) and upserted
+    by user_id. Returns every current profile with its report and the batch
+    that last wrote it.
+    """
+    from tunelens.streaming.ingest import KeyedUpserts
+    from tunelens.streaming.merge import FactsTable
+
+    out_dir = out_dir or _run_dir(spark, "refresh")
+    t = _tables(spark, data_dir)
+    day = F.date_format("LoadedAt", "yyyyMMdd").cast("long")
+    dated = t.plays.withColumn("_day", day)
+    last_day = dated.agg(F.max("_day")).first()[0]
+    table = FactsTable(spark, f"{out_dir}/facts", t.tracks, t.users)
+    profiles = KeyedUpserts(spark, f"{out_dir}/profiles", ["user_id"])
+
+    def rebuild(facts: DataFrame, targets: DataFrame | None, batch: int) -> None:
+        i = _profile_inputs(spark, data_dir, facts, targets)
+        report = reports.user_reports(i["names"], i["stats"], i["songs"], i["artists"], i["recommendations"], i["matches"], i["latest"])
+        rows = _profiles_from(i).join(report.select("user_id", "report"), "user_id", "left")
+        profiles.upsert(rows, batch)
+
+    table.merge_many(dated.filter(F.col("_day") < last_day), "_day")
+    rebuild(table.facts(), None, 0)
+    new = table.merge(dated.filter(F.col("_day") == last_day).drop("_day"), int(last_day))
+    touched = new.select("user_id").distinct()
+    rebuild(table.facts(), touched, int(last_day))
+    log = spark.read.parquet(f"{out_dir}/profiles")
+    latest = log.groupBy("user_id").agg(F.max("batch").alias("batch"))
+    return log.join(latest, ["user_id", "batch"]).withColumnRenamed("batch", "refreshed_in_batch")
