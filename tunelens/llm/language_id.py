@@ -195,7 +195,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> tuple[str | None, dict[str, tu
     drawn = lambda seed: labelled.filter(chance("doc_id", F.lit(seed)) < share)
     words = drawn(1).select("lang", F.explode(F.split("text", r"\s+")).alias("word")).groupBy("lang", "word").count()
     counts: dict[str, dict[str, int]] = {}
-    for language, word, count in words.collect():
+    for language, word, count in zip(*(column.to_pylist() for column in words.toArrow().columns)):
         if any(map(str.isalpha, word)):
             counts.setdefault(language, {})[word] = count
     if not counts:

@@ -25,6 +25,11 @@ def broadcast_if_small(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def spread(df: DataFrame, rows: int) -> DataFrame:
+    """Deal out a table whose rows are short but much work each: about ``rows`` of them to a task."""
+    return df.repartition(max(1, -(-df.count() // rows)))
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character kept."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

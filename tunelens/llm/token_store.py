@@ -9,8 +9,8 @@ ids and lengths, the ids as one bit stream, and the bit offset of every
 from __future__ import annotations
 
 import os
-import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,13 +24,15 @@ from tokenizers import Tokenizer
 
 from tunelens.llm import huffman
 from tunelens.llm.files import new_folder, read_file, remove_folder, write_file
-from tunelens.llm.tables import broadcast_if_small, saved
+from tunelens.llm.tables import broadcast_if_small, saved, spread
 
 END_ID = 2
 #: Ids after which a file is closed; a longer document still stays in one file.
 FILE_IDS = 1 << 22
+#: Files that one task packs or reads.
+FILES_PER_TASK = 4
 #: Distinct words whose ids a Python process remembers.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_500_000
 
 MAGIC = b"TLHUFF01"
 HEADER = "<8s4q"
@@ -40,33 +42,45 @@ DOCUMENTS = "doc_id long, start long, ids binary"
 
 
 class TextEncoder:
-    """Encodes whole texts with a tokenizer, remembering the ids of words.
+    """Encodes whole texts with a byte-level tokenizer, remembering the ids of words.
 
-    Byte-level tokenizers cut a text before every lone space, so the parts
-    between such spaces can be encoded one by one. ``tests`` compare the result
-    with whole texts.
+    Such a tokenizer cuts a text before every space or line feed that stands
+    alone, so the parts between them can be encoded one by one; texts with longer
+    runs of white space are encoded whole.
     """
 
-    LOOSE = re.compile(r"\s\s|^\s|\s$")
-    LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.line_feed = len(self._ids(["\n"])[0])
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("H", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _ids(self, parts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u2").tobytes() for found in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+    @staticmethod
+    def _stands_alone(part: str) -> bool:
+        """Whether no white space but its line feed is next to the one that was cut off."""
+        word = part.removeprefix("\n")
+        return bool(word) and not word[0].isspace() and not word[-1].isspace()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 16-bit numbers."""
-        split = [self.LONE_SPACE.split(text) if self.LOOSE.search(text) else text.split(" ") for text in texts]
+        """Ids of each text as 16-bit numbers."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list({part for parts in split for part in parts[1:] if part not in self.known})
-        self.known.update(zip(new, self._ids([f" {part}" for part in new])))
-        firsts = self._ids([parts[0] for parts in split])
-        return [first + b"".join(map(self.known.__getitem__, parts[1:])) for first, parts in zip(firsts, split)]
+        # A line feed before the text makes its first word a part like all others.
+        split = [f"\n{text}".replace("\n", " \n").split(" ")[1:] for text in texts]
+        found = [list(map(self.known.get, parts)) for parts in split]
+        gaps = [[i for i, ids in enumerate(row) if ids is None] for row in found]
+        new = list(filter(self._stands_alone, {parts[i] for parts, gap in zip(split, gaps) for i in gap}))
+        self.known.update(zip(new, self._ids([part if part[0] == "\n" else f" {part}" for part in new])))
+        result = []
+        for text, parts, row, gap in zip(texts, split, found, gaps):
+            for i in gap:
+                row[i] = self.known.get(parts[i])
+            whole = any(row[i] is None for i in gap)
+            result.append(self._ids([text])[0] if whole else b"".join(row)[self.line_feed :])
+        return result
 
 
 @lru_cache(1)
@@ -143,7 +157,7 @@ def write_tokens(docs: DataFrame, tokenizer: str) -> tuple[DataFrame, str]:
                 files.append(write_file(folder, ".tokens", b"".join([header, content[8 : 8 + 16 * documents], checkpoints.astype("<i8"), words.astype("<u4")])))
             yield pa.record_batch([pa.array(files), *batch.columns[1:]], batch.schema.names)
 
-    each = plain.select("file", "shard", "part", "documents", "ids").repartition("shard", "part")
+    each = spread(plain.select("file", "shard", "part", "documents", "ids"), FILES_PER_TASK)
     packed = saved(each.mapInArrow(pack, FILES), "packed-files")
     remove_folder(plain_folder)
     return packed, code
@@ -179,8 +193,8 @@ def read_tokens(files: DataFrame, code: str) -> DataFrame:
                         names = pa.array(doc_ids[first:last], mask=doc_ids[first:last] == NO_ID)
                         yield pa.record_batch([names, pa.array(start + (ends - lengths)[first:last]), pa.array(rows, pa.binary())], ["doc_id", "start", "ids"])
 
-    each = placed.repartition("shard", "part").select("file", F.col("start") + F.col("shard_start"))
-    return each.mapInArrow(unpack, DOCUMENTS)
+    each = placed.select("file", F.col("start") + F.col("shard_start"))
+    return spread(each, FILES_PER_TASK).mapInArrow(unpack, DOCUMENTS)
 
 
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:

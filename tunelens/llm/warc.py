@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.llm.files import new_folder, read_file, write_file
-from tunelens.llm.tables import saved
+from tunelens.llm.tables import saved, spread
 
 #: Uncompressed bytes after which a frame is closed, and compressed bytes after which a file is.
 FRAME_BYTES = 1 << 20
 FILE_BYTES = 64 << 20
+#: Frames that one task reads back.
+FRAMES_PER_TASK = 16
 #: Payloads below this size are always stored.
 LEAST_REVISIT_BYTES = 100
 DATE = "1970-01-01T00:00:00Z"
@@ -174,8 +176,9 @@ def read_archives(index: DataFrame) -> DataFrame:
                     at = body + length + 4
                 yield pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
 
-    found = index.select("file").distinct().mapInArrow(frames, "file string, frame long, frame_bytes long")
-    return found.repartition("file", "frame").mapInArrow(records, RECORD)
+    files = spread(index.select("file").distinct(), 16)
+    found = saved(files.mapInArrow(frames, "file string, frame long, frame_bytes long"), "archive-frames")
+    return spread(found, FRAMES_PER_TASK).mapInArrow(records, RECORD)
 
 
 def read_record(file: str, frame: int, frame_bytes: int, offset: int, record_bytes: int) -> tuple:
