@@ -50,4 +50,4 @@ def about(docs: DataFrame, rows: int, *keys) -> DataFrame:
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose doc_id isn't in ``ids`` (doc_id); rows without one stay."""
     found = saved(ids.select(F.col("doc_id").alias("gone")).distinct(), "left-out")
-    return docs.join(broadcast_if_small(found), F.col("doc_id") == F.col("gone"), "left_anti")
+    return docs.join(broadcast_if_small(found), docs["doc_id"] == found["gone"], "left_anti")

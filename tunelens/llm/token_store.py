@@ -32,7 +32,7 @@ FILE_IDS = 1 << 22
 #: Files that one task packs or reads.
 FILES_PER_TASK = 4
 #: Distinct words whose ids a Python process remembers.
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 1_200_000
 
 MAGIC = b"TLHUFF01"
 HEADER = "<8s4q"
