@@ -7,7 +7,7 @@ from itertools import chain
 import numpy as np
 
 #: Bounds on the remembered words; beyond them a table starts afresh.
-MOST_WORDS = 600_000
+MOST_WORDS = 400_000
 MOST_CHARACTERS = 40_000_000
 
 
