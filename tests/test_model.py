@@ -50,7 +50,7 @@ def test_recommendations_exclude_and_rank(planted, spark):
     _, users, tracks, _ = planted
     catalogue = spark.createDataFrame([(t, f"t{t}", "a") for t in range(30)], "track_id long, title string, artist string")
     excluded = spark.createDataFrame([(u, t) for u in range(60) for t in range(u % 3, 15, 3)], "user_id long, track_id long")
-    recs = recommend.recommend_new_tracks(users, tracks, excluded, catalogue, 5, 5).collect()
+    recs = recommend.recommend_new_tracks(users, tracks, excluded, catalogue, 5).collect()
     banned = {(u, t) for u in range(60) for t in range(u % 3, 15, 3)}
     assert not any((r.user_id, r.track_id) in banned for r in recs)
     assert sum(r.user_id % 3 == r.track_id % 3 for r in recs) >= 0.95 * len(recs)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 # Play time as exported: month/day/two-digit-year hour:minute, for example
 # "1/6/24 9:05". Month, day and hour have one or two digits, minutes two.
-PLAYED_AT_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2})$"
+PLAYED_AT_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2})\z"
 
 # Sign-up date as exported: two-digit month and day, four-digit year, "03/07/2019".
-SIGN_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+SIGN_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -16,11 +16,14 @@ RSD = 0.02
 
 
 def approx_user_stats(facts: DataFrame, rsd: float = RSD) -> DataFrame:
-    """Per listener: exact play count, estimated distinct songs and artists."""
+    """Per listener: exact play count, estimated distinct songs and artists.
+
+    An estimate is 0 only for listeners whose tracks all lack an artist.
+    """
     return facts.groupBy("user_id").agg(
         F.count("*").cast("bigint").alias("play_count"),
-        F.approx_count_distinct("track_id", rsd).cast("bigint").alias("approx_songs"),
-        F.approx_count_distinct("artist", rsd).cast("bigint").alias("approx_artists"),
+        F.greatest(F.lit(1), F.approx_count_distinct("track_id", rsd)).cast("bigint").alias("approx_songs"),
+        F.greatest(F.max(F.col("artist").isNotNull().cast("int")), F.approx_count_distinct("artist", rsd)).cast("bigint").alias("approx_artists"),
     )
 
 

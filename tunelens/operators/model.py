@@ -59,10 +59,14 @@ def fit_als(
     max_iter: int = 5,
     reg_param: float = 0.01,
     seed: int = 42,
-    num_blocks: int = 8,
+    num_blocks: int | None = None,
     check_ids: bool = True,
 ) -> ALSModel:
-    """Explicit-feedback ALS on (user_id, track_id, rating); factors may be negative."""
+    """Explicit-feedback ALS on (user_id, track_id, rating); factors may be negative.
+
+    ``num_blocks`` sets how many tasks share each half-step, by default the cluster's parallelism.
+    """
+    num_blocks = num_blocks or train.sparkSession.sparkContext.defaultParallelism
     if check_ids:
         check_id_range(train, "user_id", "track_id")
     als = ALS(

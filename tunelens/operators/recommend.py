@@ -39,15 +39,14 @@ def recommend_new_tracks(
     excluded: DataFrame,
     catalogue: DataFrame,
     k: int = 10,
-    max_excluded: int = 5,
     targets: DataFrame | None = None,
 ) -> DataFrame:
     """Top ``k`` tracks per listener after removing the listener's ``excluded`` tracks.
 
-    ``excluded`` holds at most ``max_excluded`` (user_id, track_id) rows per
-    user (their top songs), so the best ``k + max_excluded`` candidates always
-    contain the best ``k`` survivors: the result is exact.
+    With n the most (user_id, track_id) rows that ``excluded`` holds for a user,
+    the best ``k + n`` candidates always contain the best ``k`` survivors.
     """
+    max_excluded = excluded.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
     candidates = top_candidates(user_factors, track_factors, k + max_excluded, targets)
     kept = candidates.join(excluded.select("user_id", "track_id"), ["user_id", "track_id"], "left_anti")
     ranked = rank_within(kept.drop("rank"), ["user_id"], [F.col("score").desc(), F.col("track_id").asc()], k)

@@ -13,7 +13,7 @@ SELECT * FROM (
   UNION ALL SELECT 'plays', 'bad_datetime', count(*) FILTER (WHERE raw_datetime IS NOT NULL AND played_at IS NULL) FROM deliveries
   UNION ALL SELECT 'plays', 'null_datetime', count(*) FILTER (WHERE raw_datetime IS NULL) FROM deliveries
   UNION ALL SELECT 'plays', 'late', count(*) FILTER (WHERE played_at IS NOT NULL
-                  AND CAST(date_diff('second', played_at, loaded_at) AS DOUBLE) / 3600.0 > 24) FROM deliveries
+                  AND date_diff('microsecond', played_at, loaded_at) / 3.6e9 > 24) FROM deliveries
   UNION ALL SELECT 'plays', 'facts', count(*) FROM facts
   UNION ALL SELECT 'tracks', 'rows', count(*) FROM tracks
   UNION ALL SELECT 'tracks', 'distinct_tracks', count(DISTINCT TrackId) FROM tracks

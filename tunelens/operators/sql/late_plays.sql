@@ -1,4 +1,4 @@
 SELECT event_id, user_id, played_at, loaded_at,
-       CAST(date_diff('second', played_at, loaded_at) AS DOUBLE) / 3600.0 AS delay_hours
+       date_diff('microsecond', played_at, loaded_at) / 3.6e9 AS delay_hours
 FROM deliveries
-WHERE played_at IS NOT NULL AND CAST(date_diff('second', played_at, loaded_at) AS DOUBLE) / 3600.0 > 24
+WHERE played_at IS NOT NULL AND date_diff('microsecond', played_at, loaded_at) / 3.6e9 > 24

@@ -9,6 +9,7 @@ caller acts on the result.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,20 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.play_facts(t.plays, t.tracks, t.users)
 
 
+def _output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where ``job`` over ``data_dir`` writes: the same folder each time, so a rerun replaces its output."""
+    return output_path(spark, job, hashlib.sha256(data_dir.encode()).hexdigest()[:12])
+
+
+def _written(df: DataFrame, job: str, data_dir: str) -> DataFrame:
+    """Write ``df`` as the current output of ``job`` and return it as written."""
+    path = _output_dir(df.sparkSession, job, data_dir)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _run_dir(spark: SparkSession, job: str) -> str:
+    """A folder of its own for a run that builds up state."""
     ensure_checkpoint_dir(spark)
     return output_path(spark, job, uuid.uuid4().hex[:12])
 
@@ -318,7 +332,7 @@ def _new_tracks(spark: SparkSession, data_dir: str, targets: DataFrame | None =
     excluded = summaries.top_songs(prepare.play_facts(t.plays, t.tracks, t.users), 5)
     catalogue = prepare.typed_tracks(t.tracks)
     return recommend.recommend_new_tracks(
-        trained.user_factors, trained.track_factors, excluded, catalogue, 10, 5, targets=targets
+        trained.user_factors, trained.track_factors, excluded, catalogue, 10, targets=targets
     )
 
 
@@ -367,7 +381,9 @@ def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def persona_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.persona_prompts(summaries.top_list_labels(_facts(spark, data_dir), 5))
+    """Write a persona prompt per active listener for the text service to read."""
+    prompts = reports.persona_prompts(summaries.top_list_labels(_facts(spark, data_dir), 5))
+    return _written(prompts, "persona-prompts", data_dir)
 
 
 def match_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,7 +391,8 @@ def match_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compatibility_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.compatibility_prompts(match_evidence(spark, data_dir))
+    """Write a prompt per listener and best match for the text service to read."""
+    return _written(reports.compatibility_prompts(match_evidence(spark, data_dir)), "compatibility-prompts", data_dir)
 
 
 def parse_persona_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,7 +413,7 @@ def _profile_inputs(
         facts = prepare.select_users(facts, targets)
     trained = shared_recommender(spark, data_dir)
     recs = recommend.recommend_new_tracks(
-        trained.user_factors, trained.track_factors, summaries.top_songs(facts, 5), prepare.typed_tracks(t.tracks), 10, 5,
+        trained.user_factors, trained.track_factors, summaries.top_songs(facts, 5), prepare.typed_tracks(t.tracks), 10,
         targets=facts.select("user_id").distinct(),
     )
     matches = similar_listeners(spark, data_dir)
@@ -428,7 +445,7 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every profile as JSON Lines (nulls kept) and return the written records."""
-    out_dir = out_dir or _run_dir(spark, "profiles")
+    out_dir = out_dir or _output_dir(spark, "profiles", data_dir)
     profiles = user_profiles(spark, data_dir)
     write_json_lines(profiles, out_dir)
     return spark.read.schema(profiles.schema).json(out_dir)
@@ -442,7 +459,7 @@ def user_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_user_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None, per_user: bool = False) -> DataFrame:
     """Write all reports as JSON Lines (and one text file per user on request)."""
-    out_dir = out_dir or _run_dir(spark, "reports")
+    out_dir = out_dir or _output_dir(spark, "reports", data_dir)
     table = user_reports(spark, data_dir)
     write_table(table, f"{out_dir}/table")
     written = spark.read.parquet(f"{out_dir}/table")
@@ -453,12 +470,13 @@ def export_user_reports(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def report_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.report_prompts(user_reports(spark, data_dir))
+    """Write a report prompt per active listener for the text service to read."""
+    return _written(reports.report_prompts(user_reports(spark, data_dir)), "report-prompts", data_dir)
 
 
 def serve_report_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer every logged report request; write the answers and one text file per answered request."""
-    out_dir = out_dir or _run_dir(spark, "answers")
+    out_dir = out_dir or _output_dir(spark, "answers", data_dir)
     t = _tables(spark, data_dir)
     answers = reports.serve_report_requests(t.lookups, user_reports(spark, data_dir), t.users)
     write_table(answers, f"{out_dir}/answers")

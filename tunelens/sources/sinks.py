@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 
@@ -19,14 +23,18 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 
 def write_text_per_key(df: DataFrame, path: str, key: str, text_col: str) -> None:
-    """Write each row's text as its own file under ``<path>/<key>=<value>/``.
+    """Write each row's text to the file ``<path>/<key>.txt``, on any store that Arrow can reach.
 
-    Rows are first distributed by key so that each key's folder gets one file.
+    Keys are unique and not null; files of the same keys are replaced.
     """
-    (
-        df.select(key, text_col)
-        .repartition(key)
-        .write.mode("overwrite")
-        .partitionBy(key)
-        .text(path)
-    )
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = fs.FileSystem.from_uri(path) if ":" in path else (fs.LocalFileSystem(), path)
+        store.create_dir(folder)
+        for batch in batches:
+            for name, text in zip(*(column.to_pylist() for column in batch.columns)):
+                with store.open_output_stream(f"{folder}/{name}.txt") as file:
+                    file.write((text or "").encode())
+            yield pa.record_batch([pa.array([len(batch)])], ["files"])
+
+    df.select(key, text_col).mapInArrow(write, "files long").write.format("noop").mode("overwrite").save()
