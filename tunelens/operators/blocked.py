@@ -38,6 +38,10 @@ def _block_top_k(k: int, exclude_self: bool):
         scores = lv @ rv.T
         if exclude_self:
             scores[lid[:, None] == rid[None, :]] = -np.inf
+        if "_out" in left:
+            for row, out in enumerate(left["_out"]):
+                if out is not None:
+                    scores[row, np.isin(rid, out)] = -np.inf
         keep = min(k, rv.shape[0])
         # Stable sort on descending score keeps ascending right id among ties.
         order = np.argsort(-scores, axis=1, kind="stable")[:, :keep]
@@ -79,14 +83,18 @@ def top_k_inner_product(
     group_col: str | None = None,
     normalize: bool = False,
     exclude_self: bool = False,
+    excluded: DataFrame | None = None,
     block_rows: int = 2048,
 ) -> DataFrame:
     """For each left id, the ``k`` right ids with the largest dot product.
 
     Ties go to the smaller right id. With ``normalize`` both sides are scaled to
     unit length first (zero vectors are dropped), so the score is the cosine.
-    With ``group_col`` only rows of the same group meet. Returns
-    (left_id, rank, right_id, score).
+    With ``group_col`` only rows of the same group meet. ``excluded`` holds
+    (left_id, right_id) pairs that must not be returned; it can't be combined
+    with groups. Each pair goes only to the block where its right id is, so a
+    left id carries at most a block of them. Returns (left_id, rank, right_id,
+    score).
     """
 
     def prepare(df: DataFrame, id_col: str, tag: str) -> DataFrame:
@@ -112,6 +120,17 @@ def top_k_inner_product(
     )
     lb = _with_blocks(lhs, "_lid", sizes, "l", "r")
     rb = _with_blocks(rhs, "_rid", sizes, "r", "l")
+    if excluded is not None:
+        if group_col:
+            raise ValueError("excluded pairs can't be combined with groups")
+        pairs = excluded.select(F.lit(0).cast("long").alias("_g"), F.col(left_id).cast("long").alias("_lid"), F.col(right_id).cast("long").alias("_rid"))
+        outs = (
+            pairs.join(rhs.select("_rid"), "_rid", "left_semi")
+            .join(F.broadcast(sizes), "_g")
+            .groupBy("_lid", F.pmod(F.xxhash64("_rid"), F.col("_nr")).cast("int").alias("_rb"))
+            .agg(F.collect_set("_rid").alias("_out"))
+        )
+        lb = lb.join(outs, ["_lid", "_rb"], "left")
     candidates = (
         lb.groupBy("_g", "_lb", "_rb")
         .cogroup(rb.groupBy("_g", "_lb", "_rb"))

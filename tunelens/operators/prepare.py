@@ -6,7 +6,7 @@ a length and a known customer. Every later summary, feature and model reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.functions.dates import parse_played_at, parse_sign_date
@@ -75,7 +75,7 @@ def typed_users(users: DataFrame) -> DataFrame:
     )
 
 
-def first_deliveries(plays: DataFrame) -> DataFrame:
+def first_deliveries(plays: DataFrame, *also: Column) -> DataFrame:
     """One row per EventID: the content of its earliest delivery.
 
     Rows with equal EventID and LoadedAt are identical, so each column is taken
@@ -83,7 +83,8 @@ def first_deliveries(plays: DataFrame) -> DataFrame:
     Catalyst drop the ones a query does not use, so a job that needs only ids
     reads only id columns from the scan, and fixed-width columns keep the
     aggregation hash-based. The raw DateTime text is kept as ``raw_datetime``
-    for quarantine output.
+    for quarantine output. ``also`` names further aggregates over each play's
+    deliveries.
     """
     at = F.col("LoadedAt")
     return plays.groupBy(F.col("EventID").alias("event_id")).agg(
@@ -94,6 +95,7 @@ def first_deliveries(plays: DataFrame) -> DataFrame:
         F.min_by("ZipCode", at).alias("listening_zip"),
         F.min(at).alias("loaded_at"),
         F.min_by("DateTime", at).alias("raw_datetime"),
+        *also,
     )
 
 
@@ -122,24 +124,23 @@ ORPHAN_REASONS = ["null_user", "unknown_user", "null_track", "unknown_track", "n
 
 
 def classify_deliveries(deliveries: DataFrame, tracks: DataFrame, users: DataFrame) -> DataFrame:
-    """Every distinct play with the reason it fails the star join, or null.
+    """Every distinct play with its labels and the reason it fails the star join, or null.
 
     Left joins keep each delivery; ``reason`` is the first failing check in the
-    order null user, unknown user, null track, unknown track, no length.
+    order null user, unknown user, null track, unknown track, no length. The
+    rows without reason are the facts, so one pass gives both.
     """
-    known_users = typed_users(users).select("user_id", F.lit(True).alias("_known_user"))
-    known_tracks = typed_tracks(tracks).select(
-        "track_id", F.lit(True).alias("_known_track"), F.col("length").alias("_length")
-    )
-    joined = deliveries.join(known_users, "user_id", "left").join(known_tracks, "track_id", "left")
+    known_users = typed_users(users).withColumn("_known_user", F.lit(True))
+    known_tracks = typed_tracks(tracks).withColumn("_known_track", F.lit(True))
+    joined = deliveries.join(known_tracks, "track_id", "left").join(known_users, "user_id", "left")
     reason = (
         F.when(F.col("user_id").isNull(), "null_user")
         .when(F.col("_known_user").isNull(), "unknown_user")
         .when(F.col("track_id").isNull(), "null_track")
         .when(F.col("_known_track").isNull(), "unknown_track")
-        .when(F.col("_length").isNull(), "no_length")
+        .when(F.col("length").isNull(), "no_length")
     )
-    return joined.withColumn("reason", reason).drop("_known_user", "_known_track", "_length")
+    return joined.withColumn("reason", reason).drop("_known_user", "_known_track")
 
 
 def orphan_plays(plays: DataFrame, tracks: DataFrame, users: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tunelens.operators.blocked import top_k_inner_product
 from tunelens.operators.prepare import select_users
-from tunelens.operators.topk import rank_within
 
 
 def attach_track_info(candidates: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -17,15 +16,21 @@ def attach_track_info(candidates: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def top_candidates(user_factors: DataFrame, track_factors: DataFrame, k: int = 10, targets: DataFrame | None = None) -> DataFrame:
-    """The ``k`` highest-scoring trained tracks per listener, heard or not.
+def top_candidates(
+    user_factors: DataFrame,
+    track_factors: DataFrame,
+    k: int = 10,
+    targets: DataFrame | None = None,
+    excluded: DataFrame | None = None,
+) -> DataFrame:
+    """The ``k`` highest-scoring trained tracks per listener, but for the ``excluded`` (user_id, track_id) pairs.
 
     ``targets`` (a table with ``user_id``) restricts scoring to those
     listeners with a semi join before any block is formed, which is the cheap
     path when few listeners are asked for.
     """
     users = user_factors if targets is None else select_users(user_factors, targets)
-    return top_k_inner_product(users, track_factors, k, "user_id", "track_id")
+    return top_k_inner_product(users, track_factors, k, "user_id", "track_id", excluded=excluded)
 
 
 def recommend_tracks(user_factors: DataFrame, track_factors: DataFrame, catalogue: DataFrame, k: int = 10) -> DataFrame:
@@ -41,16 +46,8 @@ def recommend_new_tracks(
     k: int = 10,
     targets: DataFrame | None = None,
 ) -> DataFrame:
-    """Top ``k`` tracks per listener after removing the listener's ``excluded`` tracks.
-
-    With n the most (user_id, track_id) rows that ``excluded`` holds for a user,
-    the best ``k + n`` candidates always contain the best ``k`` survivors.
-    """
-    max_excluded = excluded.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    candidates = top_candidates(user_factors, track_factors, k + max_excluded, targets)
-    kept = candidates.join(excluded.select("user_id", "track_id"), ["user_id", "track_id"], "left_anti")
-    ranked = rank_within(kept.drop("rank"), ["user_id"], [F.col("score").desc(), F.col("track_id").asc()], k)
-    return attach_track_info(ranked.withColumn("rank", F.col("rank").cast("int")), catalogue)
+    """Top ``k`` tracks per listener among those that ``excluded`` doesn't list for them."""
+    return attach_track_info(top_candidates(user_factors, track_factors, k, targets, excluded), catalogue)
 
 
 def recommendation_coverage(recommendations: DataFrame, popularity: DataFrame) -> DataFrame:

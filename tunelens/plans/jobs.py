@@ -1,10 +1,11 @@
 """One function per job, each taking ``(spark, data_dir)`` and returning a DataFrame.
 
 ``data_dir`` holds the raw tables (``plays``, ``tracks``, ``users``,
-``lookups``, ``responses``) as Parquet. Jobs whose product is a written
-table (facts, features, the recommender, exports) write it under the
-session's shared checkpoint folder and return the written table read back. Everything else is lazy: nothing runs until the
-caller acts on the result.
+``lookups``, ``responses``) as Parquet or CSV. Jobs whose product is a written
+table (facts, features, the recommender, matches, prompts, exports) write it
+under the session's shared checkpoint folder and return the written table read
+back. The first job over new data writes the facts, which all others read.
+Everything else is lazy: nothing runs until the caller acts on the result.
 """
 
 from __future__ import annotations
@@ -27,10 +28,13 @@ from tunelens.operators import (
     reports,
     summaries,
 )
+from tunelens.plans.play_facts import rebuild_facts, shared_facts, shared_orphans
 from tunelens.plans.recommender import shared_recommender
 from tunelens.plans.workspace import ensure_checkpoint_dir, output_path
 from tunelens.sources.sinks import write_json_lines, write_table, write_text_per_key
 from tunelens.sources.tables import Tables
+from tunelens.streaming.ingest import KeyedUpserts
+from tunelens.streaming.merge import FactsTable
 
 AS_OF = "2024-02-01"
 
@@ -39,11 +43,6 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
-def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return prepare.play_facts(t.plays, t.tracks, t.users)
-
-
 def _output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Where ``job`` over ``data_dir`` writes: the same folder each time, so a rerun replaces its output."""
     return output_path(spark, job, hashlib.sha256(data_dir.encode()).hexdigest()[:12])
@@ -91,27 +90,19 @@ def tracks_missing_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.tracks_missing_length(t.tracks, t.plays)
 
 
-def build_play_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_play_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the facts table and the quarantined plays; return the written facts."""
-    t = _tables(spark, data_dir)
-    out_dir = out_dir or _run_dir(spark, "facts")
-    classified = prepare.classify_deliveries(prepare.first_deliveries(t.plays), t.tracks, t.users)
-    facts = prepare.join_facts(prepare.first_deliveries(t.plays), t.tracks, t.users)
-    write_table(facts, f"{out_dir}/facts")
-    orphans = classified.filter(F.col("reason").isNotNull()).select("event_id", "user_id", "track_id", "raw_datetime", "reason")
-    write_table(orphans, f"{out_dir}/orphan_plays")
-    return spark.read.parquet(f"{out_dir}/facts")
+    return rebuild_facts(spark, data_dir)
 
 
 def orphan_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays the facts table drops, with the reason."""
-    t = _tables(spark, data_dir)
-    return prepare.orphan_plays(t.plays, t.tracks, t.users)
+    return shared_orphans(spark, data_dir)
 
 
 def select_target_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts of the listeners named in the request log."""
-    return prepare.select_users(_facts(spark, data_dir), _tables(spark, data_dir).lookups)
+    return prepare.select_users(shared_facts(spark, data_dir), _tables(spark, data_dir).lookups)
 
 
 # Quality ---------------------------------------------------------------------
@@ -145,7 +136,7 @@ def unparseable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.table_preview(_facts(spark, data_dir), 10)
+    return quality.table_preview(shared_facts(spark, data_dir), 10)
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,81 +153,81 @@ def users_without_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.active_users(_facts(spark, data_dir))
+    return summaries.active_users(shared_facts(spark, data_dir))
 
 
 def played_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.played_tracks(_facts(spark, data_dir))
+    return summaries.played_tracks(shared_facts(spark, data_dir))
 
 
 def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.user_stats(_facts(spark, data_dir))
+    return summaries.user_stats(shared_facts(spark, data_dir))
 
 
 def user_track_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.user_track_totals(_facts(spark, data_dir))
+    return summaries.user_track_totals(shared_facts(spark, data_dir))
 
 
 def user_artist_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.user_artist_totals(_facts(spark, data_dir))
+    return summaries.user_artist_totals(shared_facts(spark, data_dir))
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.top_songs(_facts(spark, data_dir), 5)
+    return summaries.top_songs(shared_facts(spark, data_dir), 5)
 
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.top_artists(_facts(spark, data_dir), 5)
+    return summaries.top_artists(shared_facts(spark, data_dir), 5)
 
 
 def top_artists_by_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.top_artists(_facts(spark, data_dir), 5, by="play_count")
+    return summaries.top_artists(shared_facts(spark, data_dir), 5, by="play_count")
 
 
 def top_list_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.top_list_labels(_facts(spark, data_dir), 5)
+    return summaries.top_list_labels(shared_facts(spark, data_dir), 5)
 
 
 def track_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.track_popularity(_facts(spark, data_dir))
+    return summaries.track_popularity(shared_facts(spark, data_dir))
 
 
 def artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.artist_reach(_facts(spark, data_dir))
+    return summaries.artist_reach(shared_facts(spark, data_dir))
 
 
 def top_tracks_overall(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.top_tracks_overall(_facts(spark, data_dir), 100)
+    return summaries.top_tracks_overall(shared_facts(spark, data_dir), 100)
 
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.weekday_hour_heatmap(_facts(spark, data_dir))
+    return summaries.weekday_hour_heatmap(shared_facts(spark, data_dir))
 
 
 def play_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.play_time_features(_facts(spark, data_dir))
+    return summaries.play_time_features(shared_facts(spark, data_dir))
 
 
 def user_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.user_feature_summary(_facts(spark, data_dir), AS_OF)
+    return features.user_feature_summary(shared_facts(spark, data_dir), AS_OF)
 
 
 def listening_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.listening_patterns(_facts(spark, data_dir), AS_OF)
+    return features.listening_patterns(shared_facts(spark, data_dir), AS_OF)
 
 
 def user_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.user_preferences(_facts(spark, data_dir), 5, AS_OF)
+    return features.user_preferences(shared_facts(spark, data_dir), 5, AS_OF)
 
 
 def artist_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encoding.artist_index(_facts(spark, data_dir))
+    return encoding.artist_index(shared_facts(spark, data_dir))
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the feature table, the left-out event ids and the artist numbering."""
-    out_dir = out_dir or _run_dir(spark, "features")
-    facts = _facts(spark, data_dir)
+    out_dir = out_dir or _output_dir(spark, "features", data_dir)
+    facts = shared_facts(spark, data_dir)
     write_table(encoding.artist_index(facts), f"{out_dir}/artist_index")
     artists = spark.read.parquet(f"{out_dir}/artist_index")
     table, _ = encoding.feature_table(facts, AS_OF, artists)
@@ -250,26 +241,26 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def approx_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_user_stats(_facts(spark, data_dir))
+    return approx.approx_user_stats(shared_facts(spark, data_dir))
 
 
 def approx_track_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_track_reach(_facts(spark, data_dir))
+    return approx.approx_track_reach(shared_facts(spark, data_dir))
 
 
 # Recommender -----------------------------------------------------------------
 
 
 def play_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.ratings(_facts(spark, data_dir), "pair")
+    return model.ratings(shared_facts(spark, data_dir), "pair")
 
 
 def play_ratings_event_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.ratings(_facts(spark, data_dir), "event")
+    return model.ratings(shared_facts(spark, data_dir), "event")
 
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.split_ratings(model.ratings(_facts(spark, data_dir)), 80, 42)
+    return model.split_ratings(model.ratings(shared_facts(spark, data_dir)), 80, 42)
 
 
 def train_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +270,7 @@ def train_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_recommender(spark: SparkSession, data_dir: str, grid: dict | None = None, out_dir: str | None = None) -> DataFrame:
     """Grid search on validation pairs, refit the best setting on all training pairs, score it once."""
-    out_dir = out_dir or _run_dir(spark, "tuning")
+    out_dir = out_dir or _output_dir(spark, "tuning", data_dir)
     trained = shared_recommender(spark, data_dir)
     split = trained.ratings
     train = split.filter(F.col("part") == "train").select("user_id", "track_id", "rating")
@@ -326,18 +317,24 @@ def recommend_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend_tracks(trained.user_factors, trained.track_factors, catalogue, 10)
 
 
-def _new_tracks(spark: SparkSession, data_dir: str, targets: DataFrame | None = None) -> DataFrame:
+def _new_tracks(spark: SparkSession, data_dir: str, targets: DataFrame | None = None, exclude: str = "top_songs") -> DataFrame:
     trained = shared_recommender(spark, data_dir)
-    t = _tables(spark, data_dir)
-    excluded = summaries.top_songs(prepare.play_facts(t.plays, t.tracks, t.users), 5)
-    catalogue = prepare.typed_tracks(t.tracks)
+    if exclude == "heard":
+        excluded = trained.ratings
+    elif exclude == "top_songs":
+        facts = shared_facts(spark, data_dir)
+        excluded = summaries.top_songs(facts if targets is None else prepare.select_users(facts, targets), 5)
+    else:
+        raise ValueError("exclude must be 'top_songs' or 'heard'")
+    catalogue = prepare.typed_tracks(_tables(spark, data_dir).tracks)
     return recommend.recommend_new_tracks(
         trained.user_factors, trained.track_factors, excluded, catalogue, 10, targets=targets
     )
 
 
-def recommend_new_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _new_tracks(spark, data_dir)
+def recommend_new_tracks(spark: SparkSession, data_dir: str, exclude: str = "top_songs") -> DataFrame:
+    """Ten tracks per listener without their five top songs, or without all they ``heard``."""
+    return _new_tracks(spark, data_dir, exclude=exclude)
 
 
 def recommend_requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,7 +344,7 @@ def recommend_requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommendation_coverage(
-        _new_tracks(spark, data_dir), summaries.track_popularity(_facts(spark, data_dir))
+        _new_tracks(spark, data_dir), summaries.track_popularity(shared_facts(spark, data_dir))
     )
 
 
@@ -356,7 +353,9 @@ def _names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matching.similar_listeners(shared_recommender(spark, data_dir).user_factors, _names(spark, data_dir), 5)
+    """Every listener's five nearest others, written once beside the factors for all jobs that need them."""
+    trained = shared_recommender(spark, data_dir)
+    return trained.derived("matches", matching.similar_listeners(trained.user_factors, _names(spark, data_dir), 5))
 
 
 def best_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,12 +381,12 @@ def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persona_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a persona prompt per active listener for the text service to read."""
-    prompts = reports.persona_prompts(summaries.top_list_labels(_facts(spark, data_dir), 5))
+    prompts = reports.persona_prompts(summaries.top_list_labels(shared_facts(spark, data_dir), 5))
     return _written(prompts, "persona-prompts", data_dir)
 
 
 def match_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.match_evidence(similar_listeners(spark, data_dir), summaries.top_list_labels(_facts(spark, data_dir), 5))
+    return reports.match_evidence(similar_listeners(spark, data_dir), summaries.top_list_labels(shared_facts(spark, data_dir), 5))
 
 
 def compatibility_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,7 +407,7 @@ def _profile_inputs(
 ) -> dict[str, DataFrame]:
     """Inputs of profiles and reports, for all active listeners or only ``targets``."""
     t = _tables(spark, data_dir)
-    facts = facts if facts is not None else prepare.play_facts(t.plays, t.tracks, t.users)
+    facts = facts if facts is not None else shared_facts(spark, data_dir)
     if targets is not None:
         facts = prepare.select_users(facts, targets)
     trained = shared_recommender(spark, data_dir)
@@ -451,9 +450,9 @@ def export_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.schema(profiles.schema).json(out_dir)
 
 
-def user_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plain-text reports of every active listener (not written)."""
-    i = _profile_inputs(spark, data_dir)
+def user_reports(spark: SparkSession, data_dir: str, targets: DataFrame | None = None) -> DataFrame:
+    """Plain-text reports of every active listener, or of those among ``targets`` (not written)."""
+    i = _profile_inputs(spark, data_dir, targets=targets)
     return reports.user_reports(i["names"], i["stats"], i["songs"], i["artists"], i["recommendations"], i["matches"], i["latest"])
 
 
@@ -478,7 +477,8 @@ def serve_report_requests(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Answer every logged report request; write the answers and one text file per answered request."""
     out_dir = out_dir or _output_dir(spark, "answers", data_dir)
     t = _tables(spark, data_dir)
-    answers = reports.serve_report_requests(t.lookups, user_reports(spark, data_dir), t.users)
+    requested = t.lookups.filter(F.col("endpoint") == "report").select("user_id").distinct()
+    answers = reports.serve_report_requests(t.lookups, user_reports(spark, data_dir, requested), t.users)
     write_table(answers, f"{out_dir}/answers")
     written = spark.read.parquet(f"{out_dir}/answers")
     write_text_per_key(written.filter(F.col("status") == "ok"), f"{out_dir}/text", "request_id", "report")
@@ -489,8 +489,6 @@ def serve_report_requests(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def _merged_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None):
-    from tunelens.streaming.merge import FactsTable
-
     t = _tables(spark, data_dir)
     table = FactsTable(spark, out_dir or _run_dir(spark, "merged"), t.tracks, t.users)
     day = F.date_format("LoadedAt", "yyyyMMdd").cast("long")
@@ -504,19 +502,22 @@ def merge_play_facts(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def upsert_user_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Listener stats kept by per-batch upserts, with the date of the last batch that touched each."""
-    table = _merged_by_day(spark, data_dir, out_dir)
-    merged = table.facts_with_batch()
-    last = merged.groupBy("user_id").agg(F.max("batch").alias("_b"))
-    stats = summaries.user_stats(merged.drop("batch"))
-    return stats.join(last, "user_id").select(
-        "user_id",
-        "total_songs",
-        "total_artists",
-        "total_listens",
-        "play_count",
-        F.to_date(F.col("_b").cast("string"), "yyyyMMdd").alias("updated_through"),
-    )
+    """Listener stats kept by upserts, with the date of the last batch that touched each.
+
+    Only listeners with facts of a later batch than their stored stats are
+    recomputed, so a rerun changes nothing, and one after a failure between the
+    merge and the upsert catches up.
+    """
+    out_dir = out_dir or _run_dir(spark, "stats")
+    merged = _merged_by_day(spark, data_dir, out_dir).facts_with_batch()
+    table = KeyedUpserts(spark, f"{out_dir}/user_stats", ["user_id"])
+    touched = merged.groupBy("user_id").agg(F.to_date(F.max("batch").cast("string"), "yyyyMMdd").alias("updated_through"))
+    current = table.current()
+    if current is not None:
+        touched = touched.join(current.select("user_id", "updated_through"), ["user_id", "updated_through"], "left_anti")
+    stats = summaries.user_stats(prepare.select_users(merged, touched)).join(touched, "user_id")
+    table.upsert(stats, merged.agg(F.max("batch")).first()[0])
+    return table.current()
 
 
 def refresh_profiles_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -529,9 +530,6 @@ def refresh_profiles_incremental(spark: SparkSession, data_dir: str, out_dir: st
     by user_id. Returns every current profile with its report and the batch
     that last wrote it.
     """
-    from tunelens.streaming.ingest import KeyedUpserts
-    from tunelens.streaming.merge import FactsTable
-
     out_dir = out_dir or _run_dir(spark, "refresh")
     t = _tables(spark, data_dir)
     day = F.date_format("LoadedAt", "yyyyMMdd").cast("long")

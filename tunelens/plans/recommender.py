@@ -8,27 +8,22 @@ exactly the same vectors and the fit's long lineage is cut at the write.
 
 from __future__ import annotations
 
-import hashlib
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelens.operators import model
-from tunelens.operators.prepare import play_facts
-from tunelens.plans.workspace import ensure_checkpoint_dir, output_path
+from tunelens.plans.play_facts import shared_facts
+from tunelens.plans.workspace import ensure_checkpoint_dir, is_complete, snapshot_path, stored
 from tunelens.sources.sinks import write_table
-from tunelens.sources.tables import Tables
 
 DEFAULT_PARAMS = {"rank": 10, "max_iter": 5, "reg_param": 0.01, "seed": 42, "split_seed": 42, "train_share": 80}
 
 
-def train_recommender(facts: DataFrame, out_dir: str, **params) -> dict[str, str]:
+def train_recommender(facts: DataFrame, out_dir: str, **params) -> None:
     """Build ratings, split, fit ALS, score the hold-out pairs and write everything.
 
-    Returns the paths written: ratings, user_factors, track_factors,
-    predictions and metrics.
+    Writes the tables ratings, user_factors, track_factors, predictions and,
+    last of all, metrics.
     """
     p = {**DEFAULT_PARAMS, **params}
     spark = facts.sparkSession
@@ -54,18 +49,21 @@ def train_recommender(facts: DataFrame, out_dir: str, **params) -> dict[str, str
         "train_rows", "test_rows", "rows_scored", "rmse", "mae"
     )
     write_table(metrics, paths["metrics"])
-    return paths
 
 
 class TrainedRecommender:
     """Read access to the tables one training run wrote."""
 
-    def __init__(self, spark: SparkSession, paths: dict[str, str]):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.paths = paths
+        self.folder = folder
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.paths[name])
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+    def derived(self, name: str, df: DataFrame) -> DataFrame:
+        """A table computed from this run's outputs, written beside them on first use."""
+        return stored(df, f"{self.folder}/{name}")
 
     @property
     def ratings(self) -> DataFrame:
@@ -88,16 +86,10 @@ class TrainedRecommender:
         return self.table("metrics")
 
 
-_TRAINED: dict[tuple[str, str], dict[str, str]] = {}
-
-
 def shared_recommender(spark: SparkSession, data_dir: str) -> TrainedRecommender:
-    """The recommender trained on ``data_dir`` in this application, training it on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    if key not in _TRAINED:
-        ensure_checkpoint_dir(spark)
-        tag = hashlib.sha1(key[1].encode()).hexdigest()[:12]
-        out_dir = output_path(spark, "recommender", f"{tag}-{uuid.uuid4().hex[:8]}")
-        t = Tables(spark, data_dir)
-        _TRAINED[key] = train_recommender(play_facts(t.plays, t.tracks, t.users), out_dir)
-    return TrainedRecommender(spark, _TRAINED[key])
+    """The recommender trained on the current data of ``data_dir``, training it on first use."""
+    ensure_checkpoint_dir(spark)
+    folder = snapshot_path(spark, "recommender", data_dir)
+    if not is_complete(spark, f"{folder}/metrics"):
+        train_recommender(shared_facts(spark, data_dir), folder)
+    return TrainedRecommender(spark, folder)

@@ -10,7 +10,11 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tunelens.sources.sinks import write_table
+from tunelens.sources.tables import path_exists, table_path
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,3 +44,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path for job outputs under the shared checkpoint folder."""
     return "/".join([checkpoint_root(spark), "tunelens", *parts])
+
+
+def snapshot_path(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where ``job`` keeps what it derives from the current plays, tracks and users.
+
+    The folder's name comes from the path, time and length of every input file,
+    so new data never meet old results, and any application finds results that
+    another one wrote. Only the files' listing is read.
+    """
+    paths = [table_path(spark, data_dir, table) for table in ("plays", "tracks", "users")]
+    files = spark.read.format("binaryFile").load(paths)
+    version = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "modificationTime", "length")))).first()[0]
+    return output_path(spark, job, version.lower())
+
+
+def stored(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """``df`` as a table at ``path``, written only if no finished write lies there."""
+    if not is_complete(df.sparkSession, path):
+        write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` was committed."""
+    return path_exists(spark, f"{path}/_SUCCESS")

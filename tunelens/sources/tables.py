@@ -90,7 +90,7 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     instead of failing the job, and text columns keep leading zeros and spaces.
     Columns not in the declared schema pass through as text.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
     schema = SCHEMAS[table]
     declared = []
     for field in schema.fields:
@@ -102,14 +102,22 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return raw.select(*declared, *extra)
 
 
-def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read ``<folder>/<table>.<fmt>`` with the table's declared schema."""
-    path = f"{folder.rstrip('/')}/{table}.{fmt}"
-    if fmt == "parquet":
-        return read_parquet(spark, path, table)
-    if fmt == "csv":
-        return read_csv(spark, path, table)
-    raise ValueError(f"unsupported format: {fmt}")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on whatever store ``path`` names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def table_path(spark: SparkSession, folder: str, table: str) -> str:
+    """Where a table lies: ``<table>.csv`` if the folder has only that, else ``<table>.parquet``."""
+    parquet, csv = (f"{folder.rstrip('/')}/{table}.{fmt}" for fmt in ("parquet", "csv"))
+    return csv if not path_exists(spark, parquet) and path_exists(spark, csv) else parquet
+
+
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read a table, stored as Parquet or CSV, with its declared schema."""
+    path = table_path(spark, folder, table)
+    return (read_csv if path.endswith(".csv") else read_parquet)(spark, path, table)
 
 
 class Tables:
@@ -119,13 +127,12 @@ class Tables:
     until an action runs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.fmt = fmt
 
     def _read(self, table: str) -> DataFrame:
-        return read_table(self.spark, self.folder, table, self.fmt)
+        return read_table(self.spark, self.folder, table)
 
     @property
     def plays(self) -> DataFrame:
