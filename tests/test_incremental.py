@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import functions as F
 
-from tests.fixtures import golden_tables
+from tests.fixtures import LOADED, golden_tables
 from tunelens.operators import prepare
+from tunelens.plans import jobs
+from tunelens.sources.tables import PLAYS_SCHEMA
 from tunelens.streaming.merge import FactsTable
 
 
@@ -37,3 +41,35 @@ def test_bulk_merge_equals_sequential(spark, tmp_path):
     expected = prepare.play_facts(plays, tracks, users)
     assert table.facts().exceptAll(expected).count() == 0
     assert table.facts().count() == expected.count()
+
+
+def test_a_second_backfill_changes_nothing(spark, tmp_path):
+    plays, tracks, users = golden_tables(spark)
+    tagged = plays.withColumn("_b", (F.col("EventID") % 3).cast("long"))
+    table = FactsTable(spark, str(tmp_path / "again"), tracks, users)
+    assert table.merge_many(tagged.filter("_b < 2"), "_b").count() > 0
+    table.merge_many(tagged, "_b")
+    files = sorted(table.facts().inputFiles())
+    assert table.merge_many(tagged, "_b").count() == 0
+    assert sorted(table.facts().inputFiles()) == files
+    assert sorted(row.batch for row in table.applied_batches().collect()) == [0, 1, 2]
+
+
+def test_a_batch_applied_out_of_order_inserts_no_play_twice(spark, tmp_path):
+    plays, tracks, users = golden_tables(spark)
+    table = FactsTable(spark, str(tmp_path / "order"), tracks, users)
+    table.merge(plays, 5)
+    assert table.merge(plays.filter("EventID = 1"), 4).count() == 0
+    assert table.facts().filter("event_id = 1").count() == 1
+
+
+def test_only_touched_listeners_get_new_stats(spark, tmp_path):
+    plays, tracks, users = golden_tables(spark)
+    next_day = spark.createDataFrame([(20, 1, 11, "1/20/24 9:05", 1, "10002", LOADED + timedelta(days=1))], PLAYS_SCHEMA)
+    for name, table in (("plays", plays), ("tracks", tracks), ("users", users)):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    stats = lambda: {r.user_id: (r.play_count, str(r.updated_through)) for r in jobs.upsert_user_stats(spark, str(tmp_path), str(tmp_path / "kept")).collect()}
+    before = stats()
+    assert before == stats() == {0: (7, "2024-01-20"), 1: (2, "2024-01-20"), 2: (1, "2024-01-20")}
+    next_day.write.mode("append").parquet(str(tmp_path / "plays.parquet"))
+    assert stats() == before | {1: (3, "2024-01-21")}

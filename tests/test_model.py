@@ -85,3 +85,27 @@ def test_approximate_matches_recall(planted):
     assert len(exact & approx) >= 0.9 * len(exact)
     assert {r.user_id for r in approx_rows} == {u for u, _ in exact}
     assert all(r.user_id != r.match_id for r in approx_rows)
+
+
+def test_excluded_pairs_never_return(planted, spark):
+    _, users, tracks, _ = planted
+    heard = spark.createDataFrame([(u, t) for u in range(60) for t in range(28)], "user_id long, track_id long")
+    rows = recommend.top_candidates(users, tracks, 5, excluded=heard).collect()
+    assert {(r.user_id, r.track_id) for r in rows} == {(u, t) for u in range(60) for t in (28, 29)}
+
+
+def test_ids_beyond_32_bits(spark):
+    far = 2**40
+    rows = [(far + u, far - t, 5.0 if u % 2 == t % 2 else 1.0) for u in range(12) for t in range(8)]
+    fitted = model.fit_als(spark.createDataFrame(rows, "user_id long, track_id long, rating double"), rank=2, num_blocks=2)
+    assert {r.user_id for r in model.user_factors(fitted).collect()} == {far + u for u in range(12)}
+    pairs = spark.createDataFrame(rows, "user_id long, track_id long, rating double")
+    scored = model.predict_pairs(pairs, model.user_factors(fitted), model.track_factors(fitted))
+    assert model.regression_metrics(scored).first()["rmse"] < 0.5
+
+
+def test_probes_grow_until_recall_holds(planted):
+    _, users, _, names = planted
+    exact = {(r.user_id, r.match_id) for r in matching.similar_listeners(users, names, 5).collect()}
+    found = {(r.user_id, r.match_id) for r in matching.approx_similar_listeners(users, names, 5, clusters=12, probes=1, recall=1.0).collect()}
+    assert found == exact

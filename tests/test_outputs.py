@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tests.fixtures import golden_tables
 from tunelens.functions.dates import parse_played_at
 from tunelens.operators.approx import approx_user_stats
 from tunelens.operators.quality import late_plays
@@ -43,3 +44,26 @@ def test_estimates_are_at_least_one(spark):
     facts = spark.createDataFrame([(1, 5, "x"), (2, 5, None)], "user_id long, track_id long, artist string")
     got = {row.user_id: tuple(row)[1:] for row in approx_user_stats(facts).select("user_id", F.col("approx_songs"), "approx_artists").collect()}
     assert got == {1: (1, 1), 2: (1, 0)}
+
+
+def test_jobs_read_csv_exports(spark, tmp_path):
+    for name, table in zip(("plays", "tracks", "users"), golden_tables(spark)):
+        table.write.parquet(str(tmp_path / "parquet" / f"{name}.parquet"))
+        table.write.option("header", True).option("escape", '"').csv(str(tmp_path / "csv" / f"{name}.csv"))
+    stored, exported = (jobs.build_play_facts(spark, str(tmp_path / kind)).collect() for kind in ("parquet", "csv"))
+    assert sorted(stored) == sorted(exported) and len(stored) == 10
+
+
+def test_new_data_reach_every_job(spark, tmp_path):
+    plays, tracks, users = golden_tables(spark)
+    for name, table in (("plays", plays.filter("EventID < 5")), ("tracks", tracks), ("users", users)):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert jobs.active_users(spark, str(tmp_path)).count() == 1
+    plays.filter("EventID >= 5").write.mode("append").parquet(str(tmp_path / "plays.parquet"))
+    assert jobs.active_users(spark, str(tmp_path)).count() == 3
+
+
+def test_no_heard_track_is_recommended(spark, data_dirs):
+    new = jobs.recommend_new_tracks(spark, data_dirs["sf0.001"], exclude="heard")
+    heard = jobs.play_ratings(spark, data_dirs["sf0.001"])
+    assert new.count() > 0 and new.join(heard, ["user_id", "track_id"], "left_semi").count() == 0

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.vectors import cosine, norm
 from tunelens.operators.blocked import top_k_inner_product
-from tunelens.operators.topk import rank_within
 
 
 def attach_match_names(matches: DataFrame, names: DataFrame) -> DataFrame:
@@ -86,12 +85,20 @@ def _nearest_centres(centres: np.ndarray, probes: int):
     return assign
 
 
+def _recall(found: DataFrame, exact: DataFrame) -> float:
+    """Share of the exact (user_id, match_id) pairs that ``found`` holds; 1 if there are none."""
+    hits = exact.join(found.select("user_id", "match_id", F.lit(1).alias("_hit")), ["user_id", "match_id"], "left")
+    return hits.agg(F.coalesce(F.avg(F.coalesce("_hit", F.lit(0))), F.lit(1.0))).first()[0]
+
+
 def approx_similar_listeners(
     user_factors: DataFrame,
     names: DataFrame,
     k: int = 5,
     clusters: int | None = None,
     probes: int = 6,
+    recall: float = 0.95,
+    sample: int = 400,
     seed: int = 42,
 ) -> DataFrame:
     """Approximate top-``k`` cosine matches with an inverted-file index.
@@ -99,44 +106,60 @@ def approx_similar_listeners(
     Unit-length vectors are clustered with MLlib k-means (about sqrt(n)/2
     centres); every listener is stored under its nearest centre and searched
     under its ``probes`` nearest centres, so each listener is compared with
-    roughly ``probes * n / clusters`` others instead of n. Similarities of
-    returned pairs are exact cosines. Listeners left with fewer than ``k``
-    candidates are answered by the exact blocked search, so everyone with a
-    non-zero partner gets matches.
+    roughly ``probes * n / clusters`` others instead of n. About ``sample``
+    listeners are first searched exactly too, and ``probes`` doubles until
+    their ``recall`` is reached. Similarities of returned pairs are exact
+    cosines. Listeners left with fewer than ``k`` matches are searched again
+    under four times as many centres, and those still short of it exactly, so
+    everyone with a non-zero partner gets matches.
     """
     unit = (
         user_factors.withColumn("_n", norm("features"))
         .filter(F.col("_n") > 0)
         .select("user_id", F.transform("features", lambda x: x.cast("double") / F.col("_n")).alias("_v"))
-        .persist()
+        .checkpoint()
     )
     n = unit.count()
     if n == 0:
         return attach_match_names(
             user_factors.sparkSession.createDataFrame([], "user_id long, rank int, match_id long, similarity double"), names
         )
-    c = clusters or max(1, int(round(math.sqrt(n) / 2)))
-    c = min(c, n)
+    c = min(n, clusters or max(1, round(math.sqrt(n) / 2)))
     km = KMeans(k=c, seed=seed, maxIter=20, featuresCol="_vec").fit(unit.withColumn("_vec", array_to_vector("_v")))
     centres = np.array([np.asarray(x, dtype=np.float64) for x in km.clusterCenters()])
     lengths = np.linalg.norm(centres, axis=1, keepdims=True)
     centres = centres / np.where(lengths > 0, lengths, 1.0)
-    p = min(probes, len(centres))
-    assigned = unit.mapInPandas(_nearest_centres(centres, p), "user_id long, centre long, probe long")
-    home = assigned.filter(F.col("probe") == 0).join(unit, "user_id").select(F.col("user_id").alias("match_id"), "centre", "_v")
-    queries = assigned.join(unit, "user_id").select("user_id", "centre", "_v")
-    approx = top_k_inner_product(
-        queries, home, k, "user_id", "match_id", vector_col="_v", group_col="centre", exclude_self=True
-    )
-    merged = rank_within(
-        approx.drop("rank").dropDuplicates(["user_id", "match_id"]),
-        ["user_id"],
-        [F.col("score").desc(), F.col("match_id").asc()],
-        k,
-    ).persist()
-    short = merged.groupBy("user_id").agg(F.count("*").alias("_c")).filter(F.col("_c") >= k)
-    missing = unit.join(short, "user_id", "left_anti")
+
+    def under_centres(vectors: DataFrame, count: int) -> DataFrame:
+        near = vectors.mapInPandas(_nearest_centres(centres, min(count, len(centres))), "user_id long, centre long, probe long")
+        return near.join(vectors, "user_id").select("user_id", "centre", "_v")
+
+    home = under_centres(unit, 1).withColumnRenamed("user_id", "match_id")
     everyone = unit.withColumnRenamed("user_id", "match_id")
-    exact = top_k_inner_product(missing, everyone, k, "user_id", "match_id", vector_col="_v", exclude_self=True)
-    full = merged.join(missing, "user_id", "left_anti").unionByName(exact)
-    return attach_match_names(full.withColumnRenamed("score", "similarity").withColumn("rank", F.col("rank").cast("int")), names)
+
+    def search(queries: DataFrame, count: int) -> DataFrame:
+        found = top_k_inner_product(
+            under_centres(queries, count), home, k, "user_id", "match_id", vector_col="_v", group_col="centre", exclude_self=True
+        )
+        return found.checkpoint()
+
+    def search_exactly(queries: DataFrame) -> DataFrame:
+        return top_k_inner_product(queries, everyone, k, "user_id", "match_id", vector_col="_v", exclude_self=True)
+
+    def without_complete(queries: DataFrame, found: DataFrame) -> DataFrame:
+        return queries.join(found.filter(F.col("rank") == k), "user_id", "left_anti")
+
+    tried = unit.filter(F.pmod(F.xxhash64("user_id"), F.lit(max(1, n // sample))) == 0)
+    truth = search_exactly(tried).checkpoint()
+    while probes < len(centres) and _recall(search(tried, probes), truth) < recall:
+        probes *= 2
+    first = search(unit, probes)
+    short = without_complete(unit, first)
+    second = search(short, 4 * probes)
+    rest = without_complete(short, second)
+    full = (
+        first.join(short, "user_id", "left_anti")
+        .unionByName(second.join(rest, "user_id", "left_anti"))
+        .unionByName(search_exactly(rest))
+    )
+    return attach_match_names(full.withColumnRenamed("score", "similarity"), names)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
@@ -16,8 +17,14 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.hashing import md5_bucket
 from tunelens.functions.vectors import dot
+from tunelens.operators.topk import global_index
 
-INT_MAX = 2**31 - 1
+
+class FittedFactors(NamedTuple):
+    """A fitted model over dense numbers, and the ratings that tie numbers to ids."""
+
+    als: ALSModel
+    ratings: DataFrame
 
 
 def ratings(facts: DataFrame, grain: str = "pair") -> DataFrame:
@@ -44,13 +51,14 @@ def split_ratings(pairs: DataFrame, train_share: int = 80, seed: int = 42) -> Da
     )
 
 
-def check_id_range(df: DataFrame, *cols: str) -> None:
-    """MLlib ALS keeps ids as 32-bit integers; fail early on ids outside that range."""
-    row = df.agg(*[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols]).first()
-    for c in cols:
-        lo, hi = row[f"lo_{c}"], row[f"hi_{c}"]
-        if lo is not None and (lo < 0 or hi > INT_MAX):
-            raise ValueError(f"{c} ids must lie in 0..{INT_MAX} for matrix factorisation")
+def with_numbers(pairs: DataFrame) -> DataFrame:
+    """Add ``user_number`` and ``track_number``, which count the ids from 0.
+
+    MLlib keeps ids as 32-bit integers; numbers fit whatever the ids are.
+    """
+    for key, number in (("user_id", "user_number"), ("track_id", "track_number")):
+        pairs = pairs.join(global_index(pairs.select(key).distinct(), [F.col(key)], number), key)
+    return pairs
 
 
 def fit_als(
@@ -60,18 +68,17 @@ def fit_als(
     reg_param: float = 0.01,
     seed: int = 42,
     num_blocks: int | None = None,
-    check_ids: bool = True,
-) -> ALSModel:
+) -> FittedFactors:
     """Explicit-feedback ALS on (user_id, track_id, rating); factors may be negative.
 
     ``num_blocks`` sets how many tasks share each half-step, by default the cluster's parallelism.
     """
     num_blocks = num_blocks or train.sparkSession.sparkContext.defaultParallelism
-    if check_ids:
-        check_id_range(train, "user_id", "track_id")
+    if "user_number" not in train.columns:
+        train = with_numbers(train)
     als = ALS(
-        userCol="user_id",
-        itemCol="track_id",
+        userCol="user_number",
+        itemCol="track_number",
         ratingCol="rating",
         rank=rank,
         maxIter=max_iter,
@@ -83,17 +90,19 @@ def fit_als(
         numItemBlocks=num_blocks,
         coldStartStrategy="drop",
     )
-    return als.fit(train.select("user_id", "track_id", "rating"))
+    return FittedFactors(als.fit(train.select("user_number", "track_number", "rating")), train)
 
 
-def user_factors(model: ALSModel) -> DataFrame:
+def user_factors(fitted: FittedFactors) -> DataFrame:
     """Every trained listener's factor vector as (user_id bigint, features array<float>)."""
-    return model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features")
+    ids = fitted.ratings.select("user_id", F.col("user_number").alias("id")).distinct()
+    return fitted.als.userFactors.join(ids, "id").select("user_id", "features")
 
 
-def track_factors(model: ALSModel) -> DataFrame:
+def track_factors(fitted: FittedFactors) -> DataFrame:
     """Every trained track's factor vector as (track_id bigint, features array<float>)."""
-    return model.itemFactors.select(F.col("id").cast("bigint").alias("track_id"), "features")
+    ids = fitted.ratings.select("track_id", F.col("track_number").alias("id")).distinct()
+    return fitted.als.itemFactors.join(ids, "id").select("track_id", "features")
 
 
 def predict_pairs(pairs: DataFrame, users: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -141,19 +150,18 @@ def tune_als(
     """
     grid = grid or DEFAULT_GRID
     spark = train.sparkSession
-    bucketed = train.withColumn("_vb", md5_bucket(seed, "user_id", "track_id"))
+    bucketed = with_numbers(train).withColumn("_vb", md5_bucket(seed, "user_id", "track_id"))
     fit_part = bucketed.filter(F.col("_vb") >= validation_share).drop("_vb").persist()
     valid_part = bucketed.filter(F.col("_vb") < validation_share).drop("_vb").persist()
     settings = list(itertools.product(grid["rank"], grid["reg_param"], grid["max_iter"]))
 
     def evaluate(setting):
         rank, reg, iters = setting
-        model = fit_als(fit_part, rank=rank, max_iter=iters, reg_param=reg, seed=fit_seed, check_ids=False)
+        model = fit_als(fit_part, rank=rank, max_iter=iters, reg_param=reg, seed=fit_seed)
         scored = predict_pairs(valid_part, user_factors(model), track_factors(model))
         row = regression_metrics(scored).first()
         return (int(rank), float(reg), int(iters), row["rmse"])
 
-    check_id_range(train, "user_id", "track_id")
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(evaluate, settings))
     fit_part.unpersist()

@@ -10,10 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 
 def rank_within(
@@ -39,24 +37,20 @@ def global_index(df: DataFrame, order: Sequence[Column], index_col: str = "index
     """Number every row 0, 1, ... in ``order`` without a single-task window.
 
     The rows are range-partitioned on the order and sorted inside each
-    partition; each task numbers its own rows, and a small table of partition
-    sizes (one row per partition, broadcast) turns local numbers into global
-    ones. ``order`` must be a total order for the numbering to be repeatable.
+    partition; the low bits of Spark's increasing ids number the rows of a
+    partition, and a small table of partition sizes (one row per partition,
+    broadcast) turns these into global numbers. The partitions are checkpointed
+    first, as recomputing them could cut the ranges elsewhere. ``order`` must be
+    a total order for the numbering to be repeatable.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    with_pid = sorted_df.withColumn("_pid", F.spark_partition_id())
-    schema = StructType(with_pid.schema.fields + [StructField("_local", LongType())])
-
-    def number(batches):
-        offset = 0
-        for pdf in batches:
-            pdf = pdf.copy()
-            pdf["_local"] = pd.RangeIndex(offset, offset + len(pdf), dtype="int64")
-            offset += len(pdf)
-            yield pdf
-
-    local = with_pid.mapInPandas(number, schema).persist()
+    local = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1)))
+        .checkpoint()
+    )
     sizes = local.groupBy("_pid").agg(F.count("*").alias("_size"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(w), F.lit(0)).alias("_offset"))

@@ -43,7 +43,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path for job outputs under the shared checkpoint folder."""
-    return "/".join([checkpoint_root(spark), "tunelens", *parts])
+    return "/".join([ensure_checkpoint_dir(spark), "tunelens", *parts])
 
 
 def snapshot_path(spark: SparkSession, job: str, data_dir: str) -> str:

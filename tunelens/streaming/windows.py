@@ -114,15 +114,22 @@ def start_period_streams(
     period: str,
     lateness_hours: int,
     available_now: bool = True,
+    redelivery_days: int = 30,
 ) -> list:
     """Start the closed-period counts and late-rows streams; with ``available_now`` wait for them.
 
     Writes ``<out_dir>/closed`` (one row per closed period, emitted once),
-    ``<out_dir>/late`` (late plays) and, for daily periods,
-    ``<out_dir>/closed_tracks`` (distinct tracks per closed day).
+    ``<out_dir>/late`` (late plays, once each if repeated within
+    ``redelivery_days``) and, for daily periods, ``<out_dir>/closed_tracks``
+    (distinct tracks per closed day).
     """
     plays = survived_plays(raw_stream, tracks, users)
     on_time, late = split_on_lateness(plays, period, lateness_hours)
+    late = (
+        late.withColumn("_arrived", event_time("loaded_at"))
+        .withWatermark("_arrived", f"{redelivery_days} days")
+        .dropDuplicatesWithinWatermark(["event_id"])
+    )
     counts = period_counts_stream(on_time, period, lateness_hours).select(
         _period_start(F.col("w2.start"), period).alias("period_start"),
         F.col("plays").cast("bigint"),
