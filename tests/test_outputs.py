@@ -11,6 +11,7 @@ from tunelens.operators.approx import approx_user_stats
 from tunelens.operators.quality import late_plays
 from tunelens.plans import jobs
 from tunelens.sources.sinks import write_text_per_key
+from tunelens.sources.tables import read_csv
 
 
 def test_text_files_are_named_by_key(spark, tmp_path):
@@ -54,6 +55,13 @@ def test_jobs_read_csv_exports(spark, tmp_path):
     assert sorted(stored) == sorted(exported) and len(stored) == 10
 
 
+def test_csv_keeps_every_text(spark, tmp_path):
+    rows = [(1, 'a, "b"', None, 1), (2, " x ", "", 2), (3, "two\nlines\r\n", "\\", None), (4, "Žluť", '"', 0)]
+    exported = spark.createDataFrame(rows, "TrackId long, Title string, Artist string, Length int").select("Artist", "Length", "Title", "TrackId")
+    exported.write.csv(str(tmp_path / "t"), header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    assert sorted(tuple(r) for r in read_csv(spark, str(tmp_path / "t"), "tracks").collect()) == rows
+
+
 def test_new_data_reach_every_job(spark, tmp_path):
     plays, tracks, users = golden_tables(spark)
     for name, table in (("plays", plays.filter("EventID < 5")), ("tracks", tracks), ("users", users)):

@@ -48,30 +48,28 @@ def feature_table(facts: DataFrame, as_of: str = DEFAULT_AS_OF, artists: DataFra
     flagged = base.withColumn("_has_null", any_null)
     complete = flagged.filter(~F.col("_has_null")).drop("_has_null")
     left_out = flagged.filter(F.col("_has_null")).select("event_id")
+    return _assembled(complete, artists, "error"), left_out
 
-    encoder = OneHotEncoder(inputCols=["artist_index"], outputCols=["_artist_vec"], dropLast=True, handleInvalid="error")
+
+def full_feature_table(facts: DataFrame, as_of: str = DEFAULT_AS_OF, artists: DataFrame | None = None) -> DataFrame:
+    """Like the features of :func:`feature_table`, but with every play, for models that tolerate gaps.
+
+    A missing number is null in its column and NaN in the vector. The artist
+    block has a place for every artist and is all zero for a null one.
+    """
+    artists = artists if artists is not None else artist_index(facts)
+    plays = play_features(facts, as_of).join(artists.select("artist", "artist_index"), "artist", "left")
+    return _assembled(plays, artists, "keep")
+
+
+def _assembled(plays: DataFrame, artists: DataFrame, invalid: str) -> DataFrame:
+    """Add the feature vector; ``invalid`` says whether missing values are an ``error`` or ``keep`` their play."""
+    encoder = OneHotEncoder(inputCols=["_artist"], outputCols=["_artist_vec"], dropLast=True, handleInvalid=invalid)
     # The encoder's width is the artist count; fitting reads it from the
     # artist table (one row per artist) rather than from the play table.
-    encoder_model = encoder.fit(artists.select(F.col("artist_index").cast("double").alias("artist_index")))
-    assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + ["_artist_vec"], outputCol="features", handleInvalid="error")
-    encoded = encoder_model.transform(complete.withColumn("artist_index", F.col("artist_index").cast("double")))
-    assembled = assembler.transform(encoded)
-    out = assembled.select(
-        "event_id",
-        "user_id",
-        "track_id",
-        "day_of_week",
-        "hour_of_day",
-        "is_weekend",
-        "user_listening_count",
-        "track_popularity",
-        "user_track_interaction_count",
-        "mobile_usage_ratio",
-        "user_tenure",
-        "normalized_length",
-        "user_track_diversity",
-        "days_since_last_listen",
-        F.col("artist_index").cast("int").alias("artist_index"),
-        "features",
-    )
-    return out, left_out
+    encoder_model = encoder.fit(artists.select(F.col("artist_index").cast("double").alias("_artist")))
+    # The first number past the artists stands for a missing one, which the encoder drops as its last category.
+    number = F.coalesce(F.col("artist_index"), F.lit(encoder_model.categorySizes[0])).cast("double")
+    encoded = encoder_model.transform(plays.withColumn("_artist", number))
+    assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + ["_artist_vec"], outputCol="features", handleInvalid=invalid)
+    return assembler.transform(encoded).select("event_id", "user_id", "track_id", *NUMERIC_FEATURES, "artist_index", "features")

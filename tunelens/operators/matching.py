@@ -68,7 +68,7 @@ def _nearest_centres(centres: np.ndarray, probes: int):
     def assign(batches):
         for pdf in batches:
             if pdf.empty:
-                yield pd.DataFrame({"user_id": [], "centre": [], "probe": []}).astype("int64")
+                yield pd.DataFrame({"id": [], "centre": [], "probe": []}).astype("int64")
                 continue
             v = np.vstack(pdf["_v"].to_numpy()).astype(np.float64)
             sims = v @ centres.T
@@ -76,7 +76,7 @@ def _nearest_centres(centres: np.ndarray, probes: int):
             n, p = order.shape
             yield pd.DataFrame(
                 {
-                    "user_id": np.repeat(pdf["user_id"].to_numpy(dtype=np.int64), p),
+                    "id": np.repeat(pdf["id"].to_numpy(dtype=np.int64), p),
                     "centre": order.ravel().astype(np.int64),
                     "probe": np.tile(np.arange(p, dtype=np.int64), n),
                 }
@@ -86,14 +86,14 @@ def _nearest_centres(centres: np.ndarray, probes: int):
 
 
 def _recall(found: DataFrame, exact: DataFrame) -> float:
-    """Share of the exact (user_id, match_id) pairs that ``found`` holds; 1 if there are none."""
-    hits = exact.join(found.select("user_id", "match_id", F.lit(1).alias("_hit")), ["user_id", "match_id"], "left")
-    return hits.agg(F.coalesce(F.avg(F.coalesce("_hit", F.lit(0))), F.lit(1.0))).first()[0]
+    """Share of the ``exact`` rows that ``found`` matches at the same rank with no lower score; 1 if there are none."""
+    pairs = exact.join(found.select("id", "rank", F.col("score").alias("_found")), ["id", "rank"], "left")
+    hit = F.coalesce(F.col("_found") >= F.col("score") - 1e-6, F.lit(False))
+    return pairs.agg(F.coalesce(F.avg(hit.cast("int")), F.lit(1.0))).first()[0]
 
 
-def approx_similar_listeners(
-    user_factors: DataFrame,
-    names: DataFrame,
+def approx_neighbours(
+    factors: DataFrame,
     k: int = 5,
     clusters: int | None = None,
     probes: int = 6,
@@ -101,29 +101,27 @@ def approx_similar_listeners(
     sample: int = 400,
     seed: int = 42,
 ) -> DataFrame:
-    """Approximate top-``k`` cosine matches with an inverted-file index.
+    """Approximate top-``k`` cosine matches among (id, features) rows, with an inverted-file index.
 
-    Unit-length vectors are clustered with MLlib k-means (about sqrt(n)/2
-    centres); every listener is stored under its nearest centre and searched
-    under its ``probes`` nearest centres, so each listener is compared with
+    Returns (id, rank, match_id, score). Unit-length vectors are clustered with MLlib k-means (about sqrt(n)/2
+    centres); every vector is stored under its nearest centre and searched
+    under its ``probes`` nearest centres, so each is compared with
     roughly ``probes * n / clusters`` others instead of n. About ``sample``
-    listeners are first searched exactly too, and ``probes`` doubles until
+    vectors are first searched exactly too, and ``probes`` doubles until
     their ``recall`` is reached. Similarities of returned pairs are exact
-    cosines. Listeners left with fewer than ``k`` matches are searched again
+    cosines. Vectors left with fewer than ``k`` matches are searched again
     under four times as many centres, and those still short of it exactly, so
     everyone with a non-zero partner gets matches.
     """
     unit = (
-        user_factors.withColumn("_n", norm("features"))
+        factors.withColumn("_n", norm("features"))
         .filter(F.col("_n") > 0)
-        .select("user_id", F.transform("features", lambda x: x.cast("double") / F.col("_n")).alias("_v"))
+        .select("id", F.transform("features", lambda x: x.cast("double") / F.col("_n")).alias("_v"))
         .checkpoint()
     )
     n = unit.count()
     if n == 0:
-        return attach_match_names(
-            user_factors.sparkSession.createDataFrame([], "user_id long, rank int, match_id long, similarity double"), names
-        )
+        return factors.sparkSession.createDataFrame([], "id long, rank int, match_id long, score double")
     c = min(n, clusters or max(1, round(math.sqrt(n) / 2)))
     km = KMeans(k=c, seed=seed, maxIter=20, featuresCol="_vec").fit(unit.withColumn("_vec", array_to_vector("_v")))
     centres = np.array([np.asarray(x, dtype=np.float64) for x in km.clusterCenters()])
@@ -131,25 +129,25 @@ def approx_similar_listeners(
     centres = centres / np.where(lengths > 0, lengths, 1.0)
 
     def under_centres(vectors: DataFrame, count: int) -> DataFrame:
-        near = vectors.mapInPandas(_nearest_centres(centres, min(count, len(centres))), "user_id long, centre long, probe long")
-        return near.join(vectors, "user_id").select("user_id", "centre", "_v")
+        near = vectors.mapInPandas(_nearest_centres(centres, min(count, len(centres))), "id long, centre long, probe long")
+        return near.join(vectors, "id").select("id", "centre", "_v")
 
-    home = under_centres(unit, 1).withColumnRenamed("user_id", "match_id")
-    everyone = unit.withColumnRenamed("user_id", "match_id")
+    home = under_centres(unit, 1).withColumnRenamed("id", "match_id")
+    everyone = unit.withColumnRenamed("id", "match_id")
 
     def search(queries: DataFrame, count: int) -> DataFrame:
         found = top_k_inner_product(
-            under_centres(queries, count), home, k, "user_id", "match_id", vector_col="_v", group_col="centre", exclude_self=True
+            under_centres(queries, count), home, k, "id", "match_id", vector_col="_v", group_col="centre", exclude_self=True
         )
         return found.checkpoint()
 
     def search_exactly(queries: DataFrame) -> DataFrame:
-        return top_k_inner_product(queries, everyone, k, "user_id", "match_id", vector_col="_v", exclude_self=True)
+        return top_k_inner_product(queries, everyone, k, "id", "match_id", vector_col="_v", exclude_self=True)
 
     def without_complete(queries: DataFrame, found: DataFrame) -> DataFrame:
-        return queries.join(found.filter(F.col("rank") == k), "user_id", "left_anti")
+        return queries.join(found.filter(F.col("rank") == k), "id", "left_anti")
 
-    tried = unit.filter(F.pmod(F.xxhash64("user_id"), F.lit(max(1, n // sample))) == 0)
+    tried = unit.filter(F.pmod(F.xxhash64("id"), F.lit(max(1, n // sample))) == 0)
     truth = search_exactly(tried).checkpoint()
     while probes < len(centres) and _recall(search(tried, probes), truth) < recall:
         probes *= 2
@@ -157,9 +155,25 @@ def approx_similar_listeners(
     short = without_complete(unit, first)
     second = search(short, 4 * probes)
     rest = without_complete(short, second)
-    full = (
-        first.join(short, "user_id", "left_anti")
-        .unionByName(second.join(rest, "user_id", "left_anti"))
+    return (
+        first.join(short, "id", "left_anti")
+        .unionByName(second.join(rest, "id", "left_anti"))
         .unionByName(search_exactly(rest))
     )
-    return attach_match_names(full.withColumnRenamed("score", "similarity"), names)
+
+
+def approx_similar_listeners(user_factors: DataFrame, names: DataFrame, k: int = 5) -> DataFrame:
+    """Like :func:`similar_listeners`, but by :func:`approx_neighbours`."""
+    found = approx_neighbours(user_factors.withColumnRenamed("user_id", "id"), k)
+    return attach_match_names(found.withColumnsRenamed({"id": "user_id", "score": "similarity"}), names)
+
+
+def similar_tracks(track_factors: DataFrame, catalogue: DataFrame, k: int = 5) -> DataFrame:
+    """For each trained track, the ``k`` tracks with the most similar taste vectors, by :func:`approx_neighbours`."""
+    found = approx_neighbours(track_factors.withColumnRenamed("track_id", "id"), k)
+    labels = catalogue.select(
+        F.col("track_id").alias("match_id"), F.col("title").alias("match_title"), F.col("artist").alias("match_artist")
+    )
+    return found.join(labels, "match_id", "left").select(
+        F.col("id").alias("track_id"), "rank", "match_id", "match_title", "match_artist", F.col("score").alias("similarity")
+    )

@@ -189,3 +189,31 @@ def top_list_labels(facts: DataFrame, k: int = 5) -> DataFrame:
     return songs.join(artists, "user_id", "left").select(
         "user_id", "songs", F.coalesce("artists", F.lit("")).alias("artists")
     )
+
+
+def year_reviews(facts: DataFrame, k: int = 5) -> DataFrame:
+    """Per listener and calendar year with a timed play: minutes heard, songs, artists and that year's top lists.
+
+    ``minutes`` counts each play with its track's whole length.
+    """
+    # The summaries above count per user_id; here that is a listener in one year.
+    yearly = facts.filter(F.col("played_at").isNotNull()).withColumn(
+        "user_id", F.struct("user_id", F.year("played_at").alias("year"))
+    )
+    totals = (
+        yearly.groupBy("user_id", "name", "track_id", "artist", "length")
+        .agg(F.count("*").alias("n"))
+        .groupBy("user_id", "name")
+        .agg(
+            F.sum("n").alias("plays"),
+            (F.sum(F.col("n") * F.col("length")) / F.lit(60.0)).alias("minutes"),
+            F.count("*").alias("songs"),
+            F.count_distinct("artist").alias("artists"),
+        )
+    )
+    labels = top_list_labels(yearly, k).select(
+        "user_id", F.col("songs").alias("top_songs"), F.col("artists").alias("top_artists")
+    )
+    return totals.join(labels, "user_id").select(
+        "user_id.user_id", "user_id.year", "name", "plays", "minutes", "songs", "artists", "top_songs", "top_artists"
+    )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tunelens.operators import (
     approx,
+    backtest,
     encoding,
     features,
     matching,
@@ -240,6 +241,18 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     return written
 
 
+def build_full_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the features of every play, with gaps marked, and return them."""
+    facts = shared_facts(spark, data_dir)
+    artists = _written(encoding.artist_index(facts), "full-features/artist-index", data_dir)
+    return _written(encoding.full_feature_table(facts, AS_OF, artists), "full-features/features", data_dir)
+
+
+def build_year_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every listener's review of each calendar year and return them."""
+    return _written(summaries.year_reviews(shared_facts(spark, data_dir), 5), "year-reviews", data_dir)
+
+
 def approx_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_user_stats(shared_facts(spark, data_dir))
 
@@ -337,6 +350,28 @@ def recommend_new_tracks(spark: SparkSession, data_dir: str, exclude: str = "top
     return _new_tracks(spark, data_dir, exclude=exclude)
 
 
+def recommend_unheard_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten tracks per trained listener among all they never played."""
+    return _new_tracks(spark, data_dir, exclude="heard")
+
+
+def backtest_recommendations(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01", k: int = 10) -> DataFrame:
+    """How many of ``k`` tracks recommended from plays before ``cutoff`` listeners newly play after it.
+
+    One row for the model and one for a popularity chart.
+    """
+    past, later = backtest.pairs_around(shared_facts(spark, data_dir), cutoff)
+    past = _written(past, "backtest/past", data_dir)
+    new = _written(backtest.first_plays(past, later), "backtest/new", data_dir)
+    tested = new.select("user_id").distinct()
+    fitted = model.fit_als(past)
+    users = _written(model.user_factors(fitted), "backtest/user-factors", data_dir)
+    tracks = _written(model.track_factors(fitted), "backtest/track-factors", data_dir)
+    by_model = recommend.top_candidates(users, tracks, k, tested, past)
+    by_chart = backtest.popular_unheard(past, tested, k)
+    return backtest.hit_rates(by_model, new, "model").unionByName(backtest.hit_rates(by_chart, new, "popularity"))
+
+
 def recommend_requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = _tables(spark, data_dir).lookups.select("user_id").distinct()
     return _new_tracks(spark, data_dir, targets)
@@ -376,6 +411,12 @@ def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.approx_similar_listeners(shared_recommender(spark, data_dir).user_factors, _names(spark, data_dir), 5)
 
 
+def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trained track's five most similar others, for lists of more like it."""
+    catalogue = prepare.typed_tracks(_tables(spark, data_dir).tracks)
+    return matching.similar_tracks(shared_recommender(spark, data_dir).track_factors, catalogue, 5)
+
+
 # Prompts, profiles and reports -----------------------------------------------
 
 

@@ -88,9 +88,11 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     Column order in the exports is not fixed, so every column is read as text
     and then cast by name with ``try_cast``: a malformed number becomes null
     instead of failing the job, and text columns keep leading zeros and spaces.
+    Quoted values may span lines; ``""`` is empty text and a bare blank is null.
     Columns not in the declared schema pass through as text.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
+    # Blanks are read as the null marker, a character that text files don't hold; left empty, it would match "" too.
+    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True, nullValue="\0")
     schema = SCHEMAS[table]
     declared = []
     for field in schema.fields:
