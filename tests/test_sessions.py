@@ -6,8 +6,10 @@ from datetime import datetime, timedelta
 
 from tests.fixtures import golden_tables
 from tunelens.sources.tables import LOOKUPS_SCHEMA, PLAYS_SCHEMA
+from tunelens.streaming.closing import run_grouping
 from tunelens.streaming.requests import run_profile_requests
-from tunelens.streaming.sessions import run_sessions
+from tunelens.streaming.periods import play_periods
+from tunelens.streaming.sessions import listening_sessions
 
 
 def play(event, user, track, day, hour, minute, delay_hours=0.0):
@@ -22,7 +24,7 @@ def test_sessions_survive_stops_and_late_plays(spark, tmp_path):
 
     def arrive(rows):
         spark.createDataFrame(rows, PLAYS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-        found = run_sessions(spark, landing, tracks, users, out)
+        found = run_grouping(spark, landing, tracks, users, out, listening_sessions())
         return sorted((r.user_id, r.session_start.day, r.session_start.minute, r.session_end.minute, r.plays, r.tracks) for r in found.collect())
 
     first = [play(1, 0, 10, 6, 9, 0), play(2, 0, 10, 6, 9, 50), play(3, 1, 11, 6, 9, 5)]
@@ -34,9 +36,27 @@ def test_sessions_survive_stops_and_late_plays(spark, tmp_path):
     assert arrive([play(5, 2, 10, 12, 9, 0), play(6, 0, 12, 6, 9, 40, 200)]) == joined + later
     # Another delivery of the late play and of a counted one change nothing.
     assert arrive([play(6, 0, 12, 6, 9, 40, 210), play(4, 0, 11, 6, 9, 30, 210)]) == joined + later
-    assert [r.event_id for r in spark.read.parquet(f"{out}/sessions/late").collect()] == [6]
+    assert [r.event_id for r in spark.read.parquet(f"{out}/groups/late").collect()] == [6]
     # By the last arrival, on the 15th, no play that still counts can reach any of the three sessions.
-    assert spark.read.parquet(f"{out}/sessions/closed").count() == 3
+    assert spark.read.parquet(f"{out}/groups/closed").count() == 3
+
+
+def test_hours_close_once(spark, tmp_path):
+    _, tracks, users = golden_tables(spark)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+
+    def arrive(rows):
+        spark.createDataFrame(rows, PLAYS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        found = run_grouping(spark, landing, tracks, users, out, play_periods("hour", 48))
+        return sorted((r.period_start.day, r.period_start.hour, r.plays, r.listeners, r.mobile_plays) for r in found.collect())
+
+    assert arrive([play(1, 0, 10, 6, 9, 0), play(2, 0, 10, 6, 9, 50), play(3, 1, 11, 6, 10, 5)]) == [(6, 9, 2, 1, 2), (6, 10, 1, 1, 1)]
+    # Play 4 began 48.9 hours before it arrived, within 48 hours of its hour's end; play 5 came later than that.
+    counted = [(6, 9, 3, 2, 3), (6, 10, 1, 1, 1)]
+    assert arrive([play(4, 1, 11, 6, 9, 1, 48.9)]) == counted
+    assert arrive([play(5, 2, 11, 6, 9, 1, 49.1), play(1, 0, 10, 6, 9, 0, 60)]) == counted
+    assert [r.event_id for r in spark.read.parquet(f"{out}/groups/late").collect()] == [5]
+    assert spark.read.parquet(f"{out}/groups/closed").count() == 2
 
 
 def test_each_request_is_answered_once(spark, tmp_path):

@@ -64,22 +64,3 @@ def is_weekend(ts: Column | str) -> Column:
 def days_between(start: Column | str, as_of: str) -> Column:
     """Calendar days from the date of ``start`` to ``as_of`` (yyyy-MM-dd)."""
     return F.datediff(F.lit(as_of).cast("date"), F.to_date(_col(start)))
-
-
-def _epoch_ntz() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def event_time(ts_ntz: Column | str) -> Column:
-    """A zone-free ``timestamp_ntz`` as a ``timestamp`` whose epoch value is its wall clock.
-
-    Streaming watermarks need ``timestamp``; mapping the wall clock onto UTC
-    epoch keeps window boundaries on the written hours and dates whatever the
-    session time zone.
-    """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts_ntz)))
-
-
-def wall_clock(ts: Column | str) -> Column:
-    """Inverse of :func:`event_time`: back to a ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch_ntz())

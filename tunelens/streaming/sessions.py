@@ -1,24 +1,11 @@
-"""Listening sessions kept current as the play log streams in.
-
-Plays of one listener belong to one session while at most ``gap`` lies between
-them. Each micro-batch is merged by event id, so every play counts once. Its
-plays join those of sessions that could still change; sessions that no further
-play can reach are written once, and the rest waits for the next batch. What
-can still change follows from arrival times alone: the log comes in their
-order, and a play that arrives more than ``lateness_hours`` after it began is
-set aside.
-"""
+"""Listening sessions: plays of one listener with no long gap between them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelens.streaming.ingest import read_play_stream
-from tunelens.streaming.merge import FactsTable, _has_batches
-
-OPEN_SCHEMA = "user_id long, track_id long, played_at timestamp_ntz, session_start timestamp_ntz"
-SESSION_SCHEMA = "user_id long, session_start timestamp_ntz, session_end timestamp_ntz, plays long, tracks long"
+from tunelens.streaming.closing import Grouping
 
 
 def with_session_start(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -39,75 +26,16 @@ def with_session_start(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return plays.join(starts, ["user_id", "played_at"])
 
 
-def summarize(plays: DataFrame) -> DataFrame:
-    """One row per session from plays that carry their ``session_start``."""
-    return plays.groupBy("user_id", "session_start").agg(
-        F.max("played_at").alias("session_end"), F.count("*").alias("plays"), F.count_distinct("track_id").alias("tracks")
-    )
-
-
-class SessionTables:
-    """The ``foreachBatch`` handler and the tables it keeps under ``root``.
-
-    ``closed`` holds finished sessions, ``open`` the plays that wait after each
-    batch and ``late`` the plays that came too late. A batch that runs again
-    after a failure rewrites its own folders with the same rows.
-    """
-
-    def __init__(self, facts: FactsTable, root: str, gap_minutes: int = 30, lateness_hours: int = 48):
-        self.spark: SparkSession = facts.spark
-        self.facts = facts
-        self.root = root.rstrip("/")
-        self.gap_minutes = gap_minutes
-        self.lateness_hours = lateness_hours
-
-    def _write(self, rows: DataFrame, table: str, batch: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={batch}")
-
-    def _open_after(self, batch: int) -> DataFrame:
-        if batch < 0:
-            return self.spark.createDataFrame([], OPEN_SCHEMA)
-        return self.spark.read.schema(OPEN_SCHEMA).parquet(f"{self.root}/open/batch={batch}")
-
-    def __call__(self, batch_df: DataFrame, batch: int) -> None:
-        new = self.facts.merge(batch_df, batch, skip_applied=False).filter(F.col("played_at").isNotNull())
-        deadline = F.col("played_at") + F.make_interval(hours=F.lit(self.lateness_hours))
-        self._write(new.filter(F.col("loaded_at") > deadline).select("event_id", "user_id", "track_id", "played_at", "loaded_at"), "late", batch)
-        counted = new.filter(F.col("loaded_at") <= deadline).select("user_id", "track_id", "played_at")
-        waiting = self._open_after(batch - 1).drop("session_start").unionByName(counted)
-        plays = with_session_start(waiting, self.gap_minutes).persist()
-        # Plays yet to come began at the earliest ``lateness_hours`` before the newest arrival.
-        reach = F.make_interval(hours=F.lit(self.lateness_hours), mins=F.lit(self.gap_minutes))
-        newest = F.lit(batch_df.agg(F.max("LoadedAt")).first()[0]).cast("timestamp_ntz")
-        sessions = summarize(plays).withColumn("_closed", F.coalesce(F.col("session_end") + reach < newest, F.lit(False))).persist()
-        self._write(sessions.filter("_closed").drop("_closed"), "closed", batch)
-        still_open = sessions.filter(~F.col("_closed")).select("user_id", "session_start")
-        self._write(plays.join(still_open, ["user_id", "session_start"], "left_semi").select("user_id", "track_id", "played_at", "session_start"), "open", batch)
-        sessions.unpersist()
-        plays.unpersist()
-
-    def sessions(self, last_batch: int) -> DataFrame:
-        """All sessions after ``last_batch``, those still open included."""
-        still_open = summarize(self._open_after(last_batch))
-        if not _has_batches(self.spark, f"{self.root}/closed"):
-            return still_open
-        closed = self.spark.read.schema(SESSION_SCHEMA).parquet(f"{self.root}/closed")
-        return closed.select(*still_open.columns).unionByName(still_open)
-
-
-def run_sessions(
-    spark: SparkSession, landing_dir: str, tracks: DataFrame, users: DataFrame, out_dir: str, gap_minutes: int = 30, lateness_hours: int = 48
-) -> DataFrame:
-    """Process all files that have arrived since the last run with ``out_dir``; return the sessions so far."""
-    tables = SessionTables(FactsTable(spark, f"{out_dir}/plays", tracks, users), f"{out_dir}/sessions", gap_minutes, lateness_hours)
-    query = (
-        read_play_stream(spark, landing_dir)
-        .writeStream.foreachBatch(tables)
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
+def listening_sessions(gap_minutes: int = 30, lateness_hours: int = 48) -> Grouping:
+    """Sessions with at most ``gap_minutes`` between plays, which count up to ``lateness_hours`` after they began."""
+    return Grouping(
+        keys=["user_id", "session_start"],
+        assign=lambda plays: with_session_start(plays, gap_minutes),
+        totals=[
+            F.max("played_at").alias("session_end"),
+            F.count("*").alias("plays"),
+            F.count_distinct("track_id").alias("tracks"),
+        ],
+        counts_until=F.col("played_at") + F.make_interval(hours=F.lit(lateness_hours)),
+        final_after=F.col("session_end") + F.make_interval(hours=F.lit(lateness_hours), mins=F.lit(gap_minutes)),
     )
-    query.awaitTermination()
-    applied = tables.facts.applied_batches()
-    last = None if applied is None else applied.agg(F.max("batch")).first()[0]
-    return tables.sessions(-1 if last is None else last)
