@@ -42,9 +42,19 @@ def test_delays_count_fractions_of_a_second(spark):
 
 
 def test_estimates_are_at_least_one(spark):
-    facts = spark.createDataFrame([(1, 5, "x"), (2, 5, None)], "user_id long, track_id long, artist string")
+    facts = spark.createDataFrame([(1, 5, "x"), (1, 5, ""), (2, 5, None)], "user_id long, track_id long, artist string")
     got = {row.user_id: tuple(row)[1:] for row in approx_user_stats(facts).select("user_id", F.col("approx_songs"), "approx_artists").collect()}
-    assert got == {1: (1, 1), 2: (1, 0)}
+    assert got == {1: (1, 2), 2: (1, 0)}
+
+
+def test_estimates_are_close(spark, data_dirs):
+    stats, reach = (job(spark, data_dirs["sf0.01"]) for job in (jobs.user_stats, jobs.track_popularity))
+    close = lambda found, exact: F.avg((F.abs(F.col(found) - F.col(exact)) <= 0.05 * F.col(exact)).cast("int"))
+    users = stats.drop("play_count").join(jobs.approx_user_stats(spark, data_dirs["sf0.01"]), "user_id")
+    tracks = reach.drop("plays").join(jobs.approx_track_reach(spark, data_dirs["sf0.01"]), "track_id")
+    assert users.count() == stats.count() and tracks.count() == reach.count()
+    assert min(users.select(close("approx_songs", "total_songs"), close("approx_artists", "total_artists")).first()) >= 0.95
+    assert tracks.select(close("approx_listeners", "listeners")).first()[0] >= 0.95
 
 
 def test_jobs_read_csv_exports(spark, tmp_path):
