@@ -13,6 +13,7 @@ import struct
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -53,11 +54,20 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-        self.line_feed = len(self._ids(["\n"])[0])
+        self.line_feed = self._ids(["\n"])[0]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("H", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``, encoded as one text with a word a line."""
+        starts = [word for word in words if word[0] == "\n"]
+        self.known.update(zip(starts, self._ids(starts)))
+        words = [word for word in words if word[0] != "\n"]
+        ids = self._ids(["".join(f" {word}\n" for word in words)])[0]
+        ends = np.flatnonzero(np.frombuffer(ids, "<u2") == np.frombuffer(self.line_feed, "<u2")[0]) * 2
+        self.known.update(zip(words, map(ids.__getitem__, map(slice, [0, *(ends[:-1] + 2).tolist()], ends.tolist())), strict=True))
+
     @staticmethod
     def _stands_alone(part: str) -> bool:
         """Whether no white space but its line feed is next to the one that was cut off."""
@@ -70,17 +80,15 @@ class TextEncoder:
             self.known.clear()
         # A line feed before the text makes its first word a part like all others.
         split = [f"\n{text}".replace("\n", " \n").split(" ")[1:] for text in texts]
-        found = [list(map(self.known.get, parts)) for parts in split]
-        gaps = [[i for i, ids in enumerate(row) if ids is None] for row in found]
-        new = list(filter(self._stands_alone, {parts[i] for parts, gap in zip(split, gaps) for i in gap}))
-        self.known.update(zip(new, self._ids([part if part[0] == "\n" else f" {part}" for part in new])))
-        result = []
-        for text, parts, row, gap in zip(texts, split, found, gaps):
-            for i in gap:
-                row[i] = self.known.get(parts[i])
-            whole = any(row[i] is None for i in gap)
-            result.append(self._ids([text])[0] if whole else b"".join(row)[self.line_feed :])
-        return result
+        new = set(chain.from_iterable(split)).difference(self.known)
+        self._learn(list(filter(self._stands_alone, new)))
+        return list(map(self._from_known, texts, split))
+
+    def _from_known(self, text: str, parts: list[str]) -> bytes:
+        try:
+            return b"".join(map(self.known.__getitem__, parts))[len(self.line_feed) :]
+        except KeyError:  # a part that doesn't stand alone
+            return self._ids([text])[0]
 
 
 @lru_cache(1)
