@@ -162,9 +162,9 @@ def approx_neighbours(
     )
 
 
-def approx_similar_listeners(user_factors: DataFrame, names: DataFrame, k: int = 5) -> DataFrame:
-    """Like :func:`similar_listeners`, but by :func:`approx_neighbours`."""
-    found = approx_neighbours(user_factors.withColumnRenamed("user_id", "id"), k)
+def approx_similar_listeners(user_factors: DataFrame, names: DataFrame, k: int = 5, **search) -> DataFrame:
+    """Like :func:`similar_listeners`, but by :func:`approx_neighbours`, which takes the ``search`` options."""
+    found = approx_neighbours(user_factors.withColumnRenamed("user_id", "id"), k, **search)
     return attach_match_names(found.withColumnsRenamed({"id": "user_id", "score": "similarity"}), names)
 
 
