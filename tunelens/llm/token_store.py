@@ -59,20 +59,16 @@ class TextEncoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("H", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of ``words``, encoded as one text with a word a line."""
-        starts = [word for word in words if word[0] == "\n"]
-        self.known.update(zip(starts, self._ids(starts)))
-        words = [word for word in words if word[0] != "\n"]
-        ids = self._ids(["".join(f" {word}\n" for word in words)])[0]
-        ends = np.flatnonzero(np.frombuffer(ids, "<u2") == np.frombuffer(self.line_feed, "<u2")[0]) * 2
-        self.known.update(zip(words, map(ids.__getitem__, map(slice, [0, *(ends[:-1] + 2).tolist()], ends.tolist())), strict=True))
-
-    @staticmethod
-    def _stands_alone(part: str) -> bool:
-        """Whether no white space but its line feed is next to the one that was cut off."""
-        word = part.removeprefix("\n")
-        return bool(word) and not word[0].isspace() and not word[-1].isspace()
+    def _learn(self, parts: set[str]) -> None:
+        """Remember the ids of the parts that stand alone: they have no white space at their ends but their line feed."""
+        lines = [part for part in parts if part[:1] == "\n" and part[1:] and part[1:] == part[1:].strip()]
+        self.known.update(zip(lines, self._ids(lines)))
+        # All other words are encoded as one text with a word a line.
+        words = [part for part in parts if part and part == part.strip()]
+        if words:
+            ids = self._ids([" " + "\n ".join(words) + "\n"])[0]
+            ends = np.flatnonzero(np.frombuffer(ids, "<u2") == np.frombuffer(self.line_feed, "<u2")[0]) * 2
+            self.known.update(zip(words, map(ids.__getitem__, map(slice, [0, *(ends[:-1] + 2).tolist()], ends.tolist())), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as 16-bit numbers."""
@@ -80,8 +76,7 @@ class TextEncoder:
             self.known.clear()
         # A line feed before the text makes its first word a part like all others.
         split = [f"\n{text}".replace("\n", " \n").split(" ")[1:] for text in texts]
-        new = set(chain.from_iterable(split)).difference(self.known)
-        self._learn(list(filter(self._stands_alone, new)))
+        self._learn(set(chain.from_iterable(split)).difference(self.known))
         return list(map(self._from_known, texts, split))
 
     def _from_known(self, text: str, parts: list[str]) -> bytes:
