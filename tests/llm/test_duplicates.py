@@ -99,3 +99,11 @@ def test_rows_repeated_in_one_document_are_no_template(spark):
     rows = "\n".join(f"Item {i} of the price list costs {i} coins" for i in range(20))
     got = line_templates.drop_recurring_lines(spark.createDataFrame([(1, rows), (2, "Nothing of the kind is in here")], DOCS)).collect()
     assert sum(row.n_dropped for row in got) == 0
+
+
+def test_recurring_values_of_variable_fields_are_not_fixed(spark):
+    names, sections = [f"name{chr(97 + i)}" for i in range(12)], [f"part{chr(97 + i)}" for i in range(12)]
+    pairs = [(name, section) for name in names for section in sections] + [(names[0], sections[0])] * 5
+    docs = [(i, f"Posted on 2024-01-01 by {name} in the {section} section today") for i, (name, section) in enumerate(pairs)]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(docs, DOCS)).collect()
+    assert {row.doc_id for row in got if not row.n_dropped} == {0}

@@ -2,9 +2,10 @@
 
 As in log parsing, a tree of fixed depth sorts lines by their number of tokens
 and their first tokens, with digits masked. A line that recurs in enough
-documents is a template as it stands. Among the other lines of a leaf, tokens
-that recur at their position are fixed and the rest are variable fields; lines
-with the same fixed tokens share a template if those are most of the line.
+documents is a template as it stands. Lines of a leaf also share a template if
+the most common tokens at their places, enough to be most of the line, are the
+same. The values of a variable field are each in fewer lines than the fixed
+tokens around them, however many lines there are, so they rank last.
 Lines of recurring templates stay in the first document and go in all others.
 """
 
@@ -38,25 +39,30 @@ def _lines(docs: DataFrame) -> DataFrame:
     return tokens.withColumn("leaf", F.xxhash64(F.size("tokens"), *[F.get("tokens", F.lit(i)) for i in range(DEPTH)]))
 
 
+def _templates(same: DataFrame) -> DataFrame:
+    """Rows (leaf, key, template) of the different lines ``same`` that share most tokens with others of their leaf."""
+    enough = F.ceil(FIXED_SHARE * F.size("tokens")) - DEPTH
+    rest = F.slice("tokens", DEPTH + 1, F.greatest(F.size("tokens"), F.lit(DEPTH + 1)))
+    fields = same.select("leaf", "key", enough.alias("enough"), F.posexplode(rest).alias("place", "token"))
+    fields = fields.select("leaf", "key", "enough", F.xxhash64("place", "token").alias("token"))
+    common = saved(fields.groupBy("leaf", "token").agg(F.count("*").alias("lines")).filter("lines > 1"), "common-tokens")
+    ranked = fields.join(common, ["leaf", "token"]).groupBy("leaf", "key", "enough").agg(F.sort_array(F.collect_list(F.struct("lines", "token")), asc=False).alias("found"))
+    core = F.slice("found.token", 1, F.col("enough").cast("int"))
+    return saved(ranked.filter(F.size("found") >= F.col("enough")).select("leaf", "key", F.xxhash64(core).alias("template")), "templates")
+
+
 def _recurring(lines: DataFrame) -> DataFrame:
     """Rows (leaf, key, first) of the lines whose template recurs, with the first document that has it."""
     same = lines.groupBy("leaf", "key").agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first"), F.first("tokens").alias("tokens"))
     same = saved(same, "different-lines")
     as_is = same.filter(F.col("documents") >= LEAST_DOCUMENTS).select("leaf", "key", "first")
-    fields = same.filter(F.col("documents") < LEAST_DOCUMENTS).select("leaf", "key", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token"))
-    token = F.xxhash64("place", "token")
-    fields = fields.select("leaf", "key", "size", token.alias("token"))
-    fixed = saved(fields.groupBy("leaf", "token").count().filter(F.col("count") >= LEAST_DOCUMENTS).select("leaf", "token"), "fixed-tokens")
-    templates = (
-        fields.join(fixed, ["leaf", "token"]).groupBy("leaf", "key", "size").agg(F.bit_xor("token").alias("template"), F.count("*").alias("fixed"))
-        .filter(F.col("fixed") >= FIXED_SHARE * F.col("size")).select("leaf", "key", "template")
-    )
-    templates = saved(templates, "templates")
+    templates = _templates(same)
     shared = (
         lines.join(templates, ["leaf", "key"]).groupBy("leaf", "template").agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first"))
         .filter(F.col("documents") >= LEAST_DOCUMENTS)
     )
-    return as_is.unionAll(templates.join(shared, ["leaf", "template"]).select("leaf", "key", "first"))
+    every = as_is.unionAll(templates.join(shared, ["leaf", "template"]).select("leaf", "key", "first"))
+    return every.groupBy("leaf", "key").agg(F.min("first").alias("first"))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
