@@ -107,3 +107,9 @@ def test_recurring_values_of_variable_fields_are_not_fixed(spark):
     docs = [(i, f"Posted on 2024-01-01 by {name} in the {section} section today") for i, (name, section) in enumerate(pairs)]
     got = line_templates.drop_recurring_lines(spark.createDataFrame(docs, DOCS)).collect()
     assert {row.doc_id for row in got if not row.n_dropped} == {0}
+
+
+def test_long_passages_of_two_documents_stay_once(spark):
+    long, short = " ".join(f"word{chr(97 + i)}" for i in range(26)), "Only a few words are here"
+    got = line_templates.drop_recurring_lines(spark.createDataFrame([(i, f"{long}\n{short}") for i in (1, 2)], DOCS)).collect()
+    assert {row.doc_id: row.text for row in got} == {1: f"{long}\n{short}", 2: short}

@@ -20,6 +20,8 @@ from tunelens.llm.tables import broadcast_if_small, saved
 DEPTH = 3
 #: Documents in which a template must occur to be dropped.
 LEAST_DOCUMENTS = 3
+#: Fixed tokens from which two documents suffice, as so long a passage doesn't recur by chance.
+LONG_TOKENS = 20
 #: Shorter lines recur by chance and are kept.
 LEAST_TOKENS = 5
 #: Share of a line's tokens that a template with variable fields must fix.
@@ -28,6 +30,11 @@ FIXED_SHARE = 0.7
 BROADCAST_LEAVES = 1_000_000
 
 
+def _enough_documents(fixed: Column) -> Column:
+    """Documents in which a template with so many fixed tokens must occur to be dropped."""
+    return F.when(fixed >= LONG_TOKENS, 2).otherwise(LEAST_DOCUMENTS)
+
+
 def _masked(text: Column) -> Column:
     return F.regexp_replace(text, r"\d+", "<*>")
 
@@ -40,7 +47,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _templates(same: DataFrame) -> DataFrame:
-    """Rows (leaf, key, template) of the different lines ``same`` that share most tokens with others of their leaf."""
+    """Rows (leaf, key, fixed, template) of the different lines ``same`` that share most tokens with others of their leaf."""
     enough = F.ceil(FIXED_SHARE * F.size("tokens")) - DEPTH
     rest = F.slice("tokens", DEPTH + 1, F.greatest(F.size("tokens"), F.lit(DEPTH + 1)))
     fields = same.select("leaf", "key", enough.alias("enough"), F.posexplode(rest).alias("place", "token"))
@@ -48,18 +55,18 @@ def _templates(same: DataFrame) -> DataFrame:
     common = saved(fields.groupBy("leaf", "token").agg(F.count("*").alias("lines")).filter("lines > 1"), "common-tokens")
     ranked = fields.join(common, ["leaf", "token"]).groupBy("leaf", "key", "enough").agg(F.sort_array(F.collect_list(F.struct("lines", "token")), asc=False).alias("found"))
     core = F.slice("found.token", 1, F.col("enough").cast("int"))
-    return saved(ranked.filter(F.size("found") >= F.col("enough")).select("leaf", "key", F.xxhash64(core).alias("template")), "templates")
+    return saved(ranked.filter(F.size("found") >= F.col("enough")).select("leaf", "key", (F.col("enough") + DEPTH).alias("fixed"), F.xxhash64(core).alias("template")), "templates")
 
 
 def _recurring(lines: DataFrame) -> DataFrame:
     """Rows (leaf, key, first) of the lines whose template recurs, with the first document that has it."""
     same = lines.groupBy("leaf", "key").agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first"), F.first("tokens").alias("tokens"))
     same = saved(same, "different-lines")
-    as_is = same.filter(F.col("documents") >= LEAST_DOCUMENTS).select("leaf", "key", "first")
+    as_is = same.filter(F.col("documents") >= _enough_documents(F.size("tokens"))).select("leaf", "key", "first")
     templates = _templates(same)
     shared = (
-        lines.join(templates, ["leaf", "key"]).groupBy("leaf", "template").agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first"))
-        .filter(F.col("documents") >= LEAST_DOCUMENTS)
+        lines.join(templates, ["leaf", "key"]).groupBy("leaf", "fixed", "template").agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first"))
+        .filter(F.col("documents") >= _enough_documents(F.col("fixed"))).select("leaf", "template", "first")
     )
     every = as_is.unionAll(templates.join(shared, ["leaf", "template"]).select("leaf", "key", "first"))
     return every.groupBy("leaf", "key").agg(F.min("first").alias("first"))
@@ -75,8 +82,8 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     lines = _lines(docs.filter("doc_id is not null"))
-    leaves = lines.select("leaf", "doc_id").groupBy("leaf").agg(F.count("*").alias("lines"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    leaves = saved(leaves.filter((F.col("lines") >= LEAST_DOCUMENTS) & (F.col("low") < F.col("high"))).select("leaf"), "leaves")
+    leaves = lines.select("leaf", "doc_id").groupBy("leaf").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    leaves = saved(leaves.filter(F.col("low") < F.col("high")).select("leaf"), "leaves")
     shared = saved(
         lines.join(broadcast_if_small(leaves, BROADCAST_LEAVES), "leaf", "left_semi").select("doc_id", "leaf", F.xxhash64("line").alias("key"), "tokens"),
         "lines",
