@@ -113,3 +113,11 @@ def test_long_passages_of_two_documents_stay_once(spark):
     long, short = " ".join(f"word{chr(97 + i)}" for i in range(26)), "Only a few words are here"
     got = line_templates.drop_recurring_lines(spark.createDataFrame([(i, f"{long}\n{short}") for i in (1, 2)], DOCS)).collect()
     assert {row.doc_id: row.text for row in got} == {1: f"{long}\n{short}", 2: short}
+
+
+def test_short_lines_and_scripts_without_spaces(spark):
+    # The Chinese lines are made up for this test.
+    notice, chinese = "All rights reserved.", "本网站的全部内容未经许可不得转载或者复制"
+    docs = [(i, f"{notice}\n\n{chinese}\n{i}\nYes\nOwn{chr(97 + i)}") for i in range(14)]
+    got = {row.doc_id: row.text for row in line_templates.drop_recurring_lines(spark.createDataFrame(docs, DOCS)).collect()}
+    assert got == {0: docs[0][1]} | {i: f"\n{i}\nYes\nOwn{chr(97 + i)}" for i in range(1, 14)}

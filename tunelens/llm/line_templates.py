@@ -22,8 +22,10 @@ DEPTH = 3
 LEAST_DOCUMENTS = 3
 #: Fixed tokens from which two documents suffice, as so long a passage doesn't recur by chance.
 LONG_TOKENS = 20
-#: Shorter lines recur by chance and are kept.
-LEAST_TOKENS = 5
+#: Shorter lines recur by chance more often: they have no variable fields, and each token less doubles the documents asked for.
+SHORT_TOKENS = 5
+#: In scripts without spaces, two characters (Chinese, Japanese) or four (Thai, Lao, Tibetan, Burmese, Khmer) count as a token.
+UNSPACED = r"([\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]{1,2}|[\u0E00-\u109F\u1780-\u17FF]{1,4}) ?"
 #: Share of a line's tokens that a template with variable fields must fix.
 FIXED_SHARE = 0.7
 #: Leaves, 8 bytes each, up to which lines are matched with them by broadcast.
@@ -32,17 +34,26 @@ BROADCAST_LEAVES = 1_000_000
 
 def _enough_documents(fixed: Column) -> Column:
     """Documents in which a template with so many fixed tokens must occur to be dropped."""
-    return F.when(fixed >= LONG_TOKENS, 2).otherwise(LEAST_DOCUMENTS)
+    return F.when(fixed >= LONG_TOKENS, 2).otherwise(LEAST_DOCUMENTS * F.pow(F.lit(2), F.greatest(SHORT_TOKENS - fixed, F.lit(0))))
 
 
 def _masked(text: Column) -> Column:
     return F.regexp_replace(text, r"\d+", "<*>")
 
 
+def _tokens(line: Column) -> Column:
+    plain = F.length(line) == F.octet_length(line)
+    return F.split(F.trim(F.when(plain, line).otherwise(F.regexp_replace(line, UNSPACED, "$1 "))), " ")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, line, tokens, leaf) of every document's different masked lines."""
+    """Rows (doc_id, line, tokens, leaf) of every document's different masked lines.
+
+    Lines without letters are left out: they are layout, such as blank lines and
+    brackets, or bare numbers, which would all look alike once masked.
+    """
     split = docs.select("doc_id", F.explode(F.array_distinct(F.split(_masked(F.col("text")), "\n"))).alias("line"))
-    tokens = split.withColumn("tokens", F.split(F.trim("line"), " ")).filter(F.size("tokens") >= LEAST_TOKENS)
+    tokens = split.filter(F.col("line").rlike(r"\p{L}")).withColumn("tokens", _tokens(F.col("line")))
     return tokens.withColumn("leaf", F.xxhash64(F.size("tokens"), *[F.get("tokens", F.lit(i)) for i in range(DEPTH)]))
 
 
@@ -50,7 +61,7 @@ def _templates(same: DataFrame) -> DataFrame:
     """Rows (leaf, key, fixed, template) of the different lines ``same`` that share most tokens with others of their leaf."""
     enough = F.ceil(FIXED_SHARE * F.size("tokens")) - DEPTH
     rest = F.slice("tokens", DEPTH + 1, F.greatest(F.size("tokens"), F.lit(DEPTH + 1)))
-    fields = same.select("leaf", "key", enough.alias("enough"), F.posexplode(rest).alias("place", "token"))
+    fields = same.filter(F.size("tokens") >= SHORT_TOKENS).select("leaf", "key", enough.alias("enough"), F.posexplode(rest).alias("place", "token"))
     fields = fields.select("leaf", "key", "enough", F.xxhash64("place", "token").alias("token"))
     common = saved(fields.groupBy("leaf", "token").agg(F.count("*").alias("lines")).filter("lines > 1"), "common-tokens")
     ranked = fields.join(common, ["leaf", "token"]).groupBy("leaf", "key", "enough").agg(F.sort_array(F.collect_list(F.struct("lines", "token")), asc=False).alias("found"))
@@ -82,8 +93,8 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     lines = _lines(docs.filter("doc_id is not null"))
-    leaves = lines.select("leaf", "doc_id").groupBy("leaf").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    leaves = saved(leaves.filter(F.col("low") < F.col("high")).select("leaf"), "leaves")
+    leaves = lines.select("leaf", "doc_id", F.size("tokens").alias("size")).groupBy("leaf").agg(F.count("*").alias("lines"), F.max("size").alias("size"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    leaves = saved(leaves.filter((F.col("lines") >= _enough_documents(F.col("size"))) & (F.col("low") < F.col("high"))).select("leaf"), "leaves")
     shared = saved(
         lines.join(broadcast_if_small(leaves, BROADCAST_LEAVES), "leaf", "left_semi").select("doc_id", "leaf", F.xxhash64("line").alias("key"), "tokens"),
         "lines",
