@@ -30,7 +30,7 @@ WHITE_SPACE = " \t\n\v\f\r"
 MEASURES = {"chars_per_token": (6.0, True), "byte_share": (6.0, True), "token_entropy": (12.0, False)}
 #: Share of tokens that may fall back to bytes in any language.
 FREE_BYTE_SHARE = 0.02
-#: Documents that a language needs for bands of its own; others are judged by the plain rules.
+#: Documents that a language and script, or else a script, needs for bands of its own; others are judged by wider groups.
 LEAST_DOCUMENTS = 100
 
 COUNTS = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, n_byte_tokens long, token_entropy double, script string"
@@ -123,16 +123,31 @@ def text_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
 def fertility_bands(counts: DataFrame) -> DataFrame:
     """Per language and script: lowest and highest accepted distance of each of ``MEASURES`` from its median.
 
-    Measured over all documents that pass the plain rules.
+    Measured over all documents that pass the plain rules: those of the language
+    and script if there are enough, else those of the script, else the whole corpus.
     """
     clean = counts.filter("not base_failed")
-    medians = clean.groupBy("lang", "script").agg(*[F.percentile_approx(name, 0.5, 10_000).alias(f"{name}_median") for name in MEASURES])
-    medians = saved(medians, "medians")
+    groups, levels = clean.select("lang", "script").distinct(), []
+    for keys in (["lang", "script"], ["script"], []):
+        bands = _bands(clean, keys)
+        levels.append(f"bands_{len(keys)}")
+        bands = bands.select(*keys, F.struct(*[name for name in bands.columns if name not in keys]).alias(levels[-1]))
+        groups = _joined(groups, bands, keys, "left")
+    return saved(groups.select("lang", "script", F.coalesce(*levels).alias("bands")).select("lang", "script", "bands.*"), "bands")
+
+
+def _joined(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    return rows.join(broadcast_if_small(groups), keys, how) if keys else rows.crossJoin(F.broadcast(groups))
+
+
+def _bands(clean: DataFrame, keys: list[str]) -> DataFrame:
+    """Medians and limits of every group by ``keys`` with enough documents; without keys, of all documents."""
+    medians = clean.groupBy(*keys).agg(F.count("*").alias("documents"), *[F.percentile_approx(name, 0.5, 10_000).alias(f"{name}_median") for name in MEASURES])
+    medians = saved(medians.filter(F.col("documents") >= (LEAST_DOCUMENTS if keys else 1)).drop("documents"), "medians")
     quartiles = [F.percentile_approx(_distance(name), [0.25, 0.75], 10_000).alias(name) for name in MEASURES]
-    each = clean.join(broadcast_if_small(medians), ["lang", "script"]).groupBy("lang", "script").agg(F.count("*").alias("documents"), *quartiles)
+    each = _joined(clean, medians, keys).groupBy(*keys).agg(*quartiles)
     limits = [(F.element_at(name, i) * width).alias(f"{name}_{end}") for name, (width, _) in MEASURES.items() for i, end in ((1, "low"), (2, "high"))]
-    bands = each.filter(F.col("documents") >= LEAST_DOCUMENTS).select("lang", "script", *limits)
-    return saved(bands.join(medians, ["lang", "script"]), "bands")
+    return saved(_joined(each.select(*keys, *limits), medians, keys), "group-bands")
 
 
 def _distance(name: str) -> Column:
