@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tunelens.llm import chat, decontaminate, fertility, language_id, line_templates, mixing, recurrent_lm, simhash, token_store
+from tunelens.llm import chat, decontaminate, fertility, language_id, line_templates, mixing, recurrent_lm, repetitions, secret_spans, simhash, token_store
 
 def _targets(sizes: dict, weights=(3, 1, 2), share=1.5, most=2) -> dict:
     order = sorted(sizes, key=lambda source: (source is None, source or ""))
@@ -76,6 +76,8 @@ def _operators(spark):
         "known_languages": language_id.known_languages,
         "log_likelihood": lambda docs: recurrent_lm.log_likelihood(docs, F.lit(True)),
         "quality": lambda docs: fertility.quality(docs, file("piece_bpe_32k.model")),
+        "secrets": secret_spans.find_secrets,
+        "repetitions": repetitions.collapse_repetitions,
         "tokens": lambda docs: token_store.token_digests(docs, file("byte_bpe_50k.json")),
     }
 
@@ -85,7 +87,7 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, text, "en", "a"), (1, text, "en", "a"), (None, text, None, None), (2, None, "en", "a"), (3, "", None, "b"), (4, "x" * 200_000, "en", None), (5, None, None, None)]
     extra = ["words", "size", "rank", "fingerprint", "count", "word", "line", "gone", "copies", "text_hash", "start", "lang_pred"]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").withColumns({name: F.lit(1) for name in extra})
-    per_row = {"near_duplicates", "mix", "line_templates", "identify", "log_likelihood", "quality", "tokens"}
+    per_row = {"near_duplicates", "mix", "line_templates", "identify", "log_likelihood", "quality", "secrets", "repetitions", "tokens"}
     for name, operator in _operators(spark).items():
         got = operator(docs).collect()
         assert len(got) == len(rows) if name in per_row else len(got) <= 2 * len(rows), name

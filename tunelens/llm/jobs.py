@@ -1,4 +1,4 @@
-"""Corpus jobs of ``(spark, data_dir)`` over the tables ``documents``, ``benchmark``, ``pages`` and ``conversations``."""
+"""Corpus jobs of ``(spark, data_dir)`` over the tables ``documents``, ``embeddings``, ``benchmark``, ``pages`` and ``conversations``."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelens.llm import chat, decontaminate, fertility, language_id, line_templates, mixing, recurrent_lm, simhash, token_store, warc
+from tunelens.llm import chat, decontaminate, fertility, language_id, line_templates, mixing, recurrent_lm, repetitions, secret_spans, simhash, token_store, warc, whitening
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,36 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents in order and describe each document as read back."""
     return token_store.token_digests(_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, with counts and a digest of those that plain patterns find."""
+    plain = F.filter("secrets", lambda span: span["kind"].isin(secret_spans.PATTERN_KINDS))
+    count = lambda kind: F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return secret_spans.find_secrets(_table(spark, data_dir, "documents")).select(
+        "doc_id", *map(count, secret_spans.PATTERN_KINDS), F.sha2(secret_spans.listed(plain), 256).alias("base_sha256"),
+        secret_spans.listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight largest whitened components of every embedding, one row each."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), components=8)
+    each = found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "of"))
+    return each.select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("of.whitened").alias("whitened"), F.col("of.explained").alias("explained"), "identity_error",
+    )
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """Number, longest and digest of the periodic runs in every document, and a digest of its text without repeats."""
+    # Longest first, then the smallest start and period.
+    best = F.array_max(F.transform("runs", lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    found = repetitions.collapse_repetitions(docs).withColumn("best", best)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"), F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"), F.floor(1000 * F.col("best.length") / -F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
