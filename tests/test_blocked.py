@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tunelens.operators.blocked import top_k_inner_product
+from tunelens.operators.blocked import BlockSearch, top_k_inner_product
 
 
 def brute_force(left, right, k, normalize, exclude_self):
@@ -70,3 +70,33 @@ def test_cosine_excludes_self_and_zero_vectors(spark):
     assert 50 not in got
     assert all(50 not in [m for m, _ in v] for v in got.values())
     assert_same(got, want)
+
+
+def test_small_blocks_groups_and_excluded_pairs(spark):
+    rng = np.random.default_rng(3)
+    left = [(i, i % 3, rng.normal(size=4).tolist()) for i in range(60)]
+    right = [(100 + j, j % 3, rng.normal(size=4).tolist()) for j in range(90)]
+    ldf = spark.createDataFrame(left, "user_id long, part int, features array<double>")
+    rdf = spark.createDataFrame(right, "track_id long, part int, features array<double>")
+    for rows in (2, 11, 100):
+        got = top_k_inner_product(ldf, rdf, 3, "user_id", "track_id", group_col="part", block_rows=rows).orderBy("user_id", "rank").collect()
+        want = [(i, found) for i, part, v in left for found, _ in brute_force([(i, v)], [(j, w) for j, other, w in right if other == part], 3, False, False)[i]]
+        assert [(row.user_id, row.track_id) for row in got] == want
+    # Every listener has a list of their own, one of them all tracks but two.
+    lists = {i: {100 + (7 * i + j) % 90 for j in range(i % 5)} for i, _, _ in left} | {4: set(range(102, 190))}
+    pairs = spark.createDataFrame([(i, j) for i, out in lists.items() for j in out] + [(0, 5000)], "user_id long, track_id long")
+    got = top_k_inner_product(ldf, rdf, 3, "user_id", "track_id", excluded=pairs, block_rows=13).orderBy("user_id", "rank").collect()
+    want = [(i, found) for i, _, v in left for found, _ in brute_force([(i, v)], [(j, w) for j, _, w in right if j not in lists[i]], 3, False, False)[i]]
+    assert [(row.user_id, row.track_id) for row in got] == want
+
+
+def test_short_vectors_that_cannot_win_are_skipped():
+    rng = np.random.default_rng(5)
+    left, right = rng.normal(size=(500, 6)), rng.normal(size=(30_000, 6)) / np.arange(1, 30_001)[:, None] ** 0.5
+    nothing = np.empty(0, np.int64)
+    search = BlockSearch(np.arange(500), left, 10, False, (nothing, nothing))
+    for block in np.array_split(rng.permutation(30_000), 4):
+        search.add(block, right[block])
+    best = np.argsort(-(left @ right.T), axis=1)[:, :10]
+    assert np.array_equal(search.found.reshape(500, 10), best)
+    assert search.compared < 0.4 * 500 * 30_000
