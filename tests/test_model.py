@@ -5,10 +5,13 @@ Listeners 0-59 rate tracks 0-29: 5 when user_id % 3 == track_id % 3, else 1.
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tunelens.functions.hashing import md5_bucket
 from tunelens.operators import matching, model, recommend
+from tunelens.plans.recommender import kept_numbers
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +112,39 @@ def test_probes_grow_until_recall_holds(planted):
     exact = {(r.user_id, r.match_id) for r in matching.similar_listeners(users, names, 5).collect()}
     found = {(r.user_id, r.match_id) for r in matching.approx_similar_listeners(users, names, 5, clusters=12, probes=1, recall=1.0).collect()}
     assert found == exact
+
+
+def test_tuning_takes_the_best_setting_and_no_test_pair(planted, monkeypatch):
+    split, *_ = planted
+    fitted, fit = [], model.fit_als
+    monkeypatch.setattr(model, "fit_als", lambda train, **setting: fitted.append(train.select("user_id", "track_id")) or fit(train, num_blocks=2, **setting))
+    train = split.filter("part = 'train'")
+    table, best = model.tune_als(train, {"rank": [1, 3], "reg_param": [0.01, 5.0], "max_iter": [8]}, parallelism=1)
+    errors = {(row["rank"], row.reg_param): row.validation_rmse for row in table.collect()}
+    # Three taste groups need three dimensions, and strong regularisation flattens them.
+    assert min(errors, key=errors.get) == (3, 0.01) == (best["rank"], best["reg_param"])
+    validating = train.filter(md5_bucket(43, "user_id", "track_id") < 20).select("user_id", "track_id")
+    assert len(fitted) == 4 and validating.count() > 100
+    for pairs in fitted:
+        assert pairs.join(validating.union(split.filter("part = 'test'").select("user_id", "track_id")), ["user_id", "track_id"], "left_semi").count() == 0
+
+
+def test_folded_in_vectors_minimise_the_regularised_error(planted, spark):
+    _, _, tracks, _ = planted
+    vectors = {row.track_id: np.array(row.features, float) for row in tracks.collect()}
+    pairs = [(1, t, float(1 + t % 3)) for t in range(10)] + [(2, 4, 3.0), (2, 999, 5.0), (3, 999, 1.0)]
+    got = {row.user_id: np.array(row.features) for row in model.fold_in(spark.createDataFrame(pairs, "user_id long, track_id long, rating double"), tracks, 0.05).collect()}
+    assert set(got) == {1, 2}
+    for user, found in got.items():
+        y, r = map(np.array, zip(*((vectors[t], rating) for u, t, rating in pairs if u == user and t in vectors)))
+        # At the minimum the gradient vanishes.
+        assert np.allclose(y.T @ (y @ found - r) + 0.05 * len(r) * found, 0, atol=1e-9)
+
+
+def test_numbers_are_kept_and_continued(spark, tmp_path):
+    pairs = lambda *ids: spark.createDataFrame([(i, 10 * i) for i in ids], "user_id long, track_id long")
+    table = lambda numbers: {row.user_id: row.user_number for row in numbers.users.collect()}
+    first = table(kept_numbers(pairs(5, 3, 2**40), str(tmp_path)))
+    again = table(kept_numbers(pairs(3, 4, 2**50), str(tmp_path)))
+    assert sorted(first.values()) == [0, 1, 2] and sorted(again.values()) == [0, 1, 2, 3, 4]
+    assert first.items() <= again.items()

@@ -22,6 +22,13 @@ def test_text_files_are_named_by_key(spark, tmp_path):
     assert (tmp_path / "text" / "7.txt").read_text() == "seven\nlines"
 
 
+def test_a_rerun_removes_the_files_of_other_keys(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "user_id long, report string")
+    for kept in ("user_id > 0", "user_id = 2"):
+        write_text_per_key(rows.filter(kept), str(tmp_path / "text"), "user_id", "report")
+    assert os.listdir(tmp_path / "text") == ["2.txt"]
+
+
 def test_a_rerun_replaces_the_prompts(spark, data_dirs):
     first = jobs.persona_prompts(spark, data_dirs["sf0.001"])
     count, files = first.count(), first.inputFiles()

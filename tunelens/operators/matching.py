@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.vectors import cosine, norm
 from tunelens.operators.blocked import top_k_inner_product
+from tunelens.operators.prepare import select_users
 
 
 def attach_match_names(matches: DataFrame, names: DataFrame) -> DataFrame:
@@ -22,19 +23,38 @@ def attach_match_names(matches: DataFrame, names: DataFrame) -> DataFrame:
     ).select("user_id", "rank", "match_id", "match_name", "similarity")
 
 
-def similar_listeners(user_factors: DataFrame, names: DataFrame, k: int = 5) -> DataFrame:
-    """For each trained listener, the ``k`` other listeners with the highest cosine.
+def similar_listeners(user_factors: DataFrame, names: DataFrame, k: int = 5, targets: DataFrame | None = None) -> DataFrame:
+    """For each trained listener, or each of ``targets``, the ``k`` other listeners with the highest cosine.
 
     Exact over all pairs (blocked, see :mod:`tunelens.operators.blocked`); zero
     vectors take part in no pair; ties go to the smaller match id.
     """
     candidates = user_factors.withColumnRenamed("user_id", "match_id")
+    users = user_factors if targets is None else select_users(user_factors, targets)
     matches = top_k_inner_product(
-        user_factors, candidates, k, "user_id", "match_id", normalize=True, exclude_self=True
+        users, candidates, k, "user_id", "match_id", normalize=True, exclude_self=True
     ).withColumnRenamed("score", "similarity")
     return attach_match_names(matches, names)
 
 
+def affected_by(moved: DataFrame, user_factors: DataFrame, matches: DataFrame, k: int = 5) -> DataFrame:
+    """The listeners (user_id) whose ``matches`` may differ now that the vectors of ``moved`` listeners changed.
+
+    These are the moved listeners, those who had one as a match, and those to
+    whom one is now as similar as their last match. Everyone is compared with
+    the moved listeners only, not with all.
+    """
+    moved = moved.select("user_id").distinct()
+    losing = matches.join(moved.withColumnRenamed("user_id", "match_id"), "match_id", "left_semi").select("user_id")
+    nearest = top_k_inner_product(
+        user_factors, select_users(user_factors, moved).withColumnRenamed("user_id", "match_id"), 1, "user_id", "match_id", normalize=True, exclude_self=True
+    )
+    last = matches.filter(F.col("rank") == k).select("user_id", F.col("similarity").alias("_last"))
+    # Equal products may differ in their last digits.
+    gaining = nearest.join(last, "user_id", "left").filter(F.col("_last").isNull() | (F.col("score") >= F.col("_last") - 1e-9)).select("user_id")
+    return moved.union(losing).union(gaining).distinct()
+
+
 def best_match(matches: DataFrame) -> DataFrame:
     """Each listener's rank-1 match; it need not be mutual."""
     return matches.filter(F.col("rank") == 1).select("user_id", "match_id", "match_name", "similarity")

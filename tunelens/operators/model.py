@@ -8,9 +8,12 @@ vectors, scored in double precision with JVM array expressions.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +23,21 @@ from tunelens.functions.vectors import dot
 from tunelens.operators.topk import global_index
 
 
+class IdNumbers(NamedTuple):
+    """Numbers of listeners (user_id, user_number) and tracks (track_id, track_number).
+
+    MLlib keeps ids as 32-bit integers; numbers, counted from 0, fit whatever the ids are.
+    """
+
+    users: DataFrame
+    tracks: DataFrame
+
+
 class FittedFactors(NamedTuple):
-    """A fitted model over dense numbers, and the ratings that tie numbers to ids."""
+    """A fitted model over numbers, and the ids behind them."""
 
     als: ALSModel
-    ratings: DataFrame
+    numbers: IdNumbers
 
 
 def ratings(facts: DataFrame, grain: str = "pair") -> DataFrame:
@@ -51,14 +64,23 @@ def split_ratings(pairs: DataFrame, train_share: int = 80, seed: int = 42) -> Da
     )
 
 
-def with_numbers(pairs: DataFrame) -> DataFrame:
-    """Add ``user_number`` and ``track_number``, which count the ids from 0.
+def new_numbers(pairs: DataFrame, key: str, number: str, known: DataFrame | None = None) -> DataFrame:
+    """Rows (``key``, ``number``) for the ids of ``pairs`` that ``known`` lacks, counted on from its largest number."""
+    ids, first = pairs.select(key).distinct(), 0
+    if known is not None:
+        ids = ids.join(known, key, "left_anti")
+        first = known.agg(F.coalesce(F.max(number) + 1, F.lit(0))).first()[0]
+    return global_index(ids, [F.col(key)], number).withColumn(number, F.col(number) + first)
 
-    MLlib keeps ids as 32-bit integers; numbers fit whatever the ids are.
-    """
-    for key, number in (("user_id", "user_number"), ("track_id", "track_number")):
-        pairs = pairs.join(global_index(pairs.select(key).distinct(), [F.col(key)], number), key)
-    return pairs
+
+def number_ids(pairs: DataFrame) -> IdNumbers:
+    """Numbers for all ids of ``pairs``."""
+    return IdNumbers(new_numbers(pairs, "user_id", "user_number"), new_numbers(pairs, "track_id", "track_number"))
+
+
+def with_numbers(pairs: DataFrame, numbers: IdNumbers) -> DataFrame:
+    """``pairs`` with ``user_number`` and ``track_number``."""
+    return pairs.join(numbers.users, "user_id").join(numbers.tracks, "track_id")
 
 
 def fit_als(
@@ -68,14 +90,17 @@ def fit_als(
     reg_param: float = 0.01,
     seed: int = 42,
     num_blocks: int | None = None,
+    numbers: IdNumbers | None = None,
 ) -> FittedFactors:
     """Explicit-feedback ALS on (user_id, track_id, rating); factors may be negative.
 
     ``num_blocks`` sets how many tasks share each half-step, by default the cluster's parallelism.
+    ``numbers`` are those of the ids, which ``train`` may have as columns already; without them ids are numbered here.
     """
     num_blocks = num_blocks or train.sparkSession.sparkContext.defaultParallelism
+    numbers = numbers or number_ids(train)
     if "user_number" not in train.columns:
-        train = with_numbers(train)
+        train = with_numbers(train, numbers)
     als = ALS(
         userCol="user_number",
         itemCol="track_number",
@@ -90,19 +115,47 @@ def fit_als(
         numItemBlocks=num_blocks,
         coldStartStrategy="drop",
     )
-    return FittedFactors(als.fit(train.select("user_number", "track_number", "rating")), train)
+    return FittedFactors(als.fit(train.select("user_number", "track_number", "rating")), numbers)
 
 
 def user_factors(fitted: FittedFactors) -> DataFrame:
     """Every trained listener's factor vector as (user_id bigint, features array<float>)."""
-    ids = fitted.ratings.select("user_id", F.col("user_number").alias("id")).distinct()
-    return fitted.als.userFactors.join(ids, "id").select("user_id", "features")
+    return fitted.als.userFactors.join(fitted.numbers.users.withColumnRenamed("user_number", "id"), "id").select("user_id", "features")
 
 
 def track_factors(fitted: FittedFactors) -> DataFrame:
     """Every trained track's factor vector as (track_id bigint, features array<float>)."""
-    ids = fitted.ratings.select("track_id", F.col("track_number").alias("id")).distinct()
-    return fitted.als.itemFactors.join(ids, "id").select("track_id", "features")
+    return fitted.als.itemFactors.join(fitted.numbers.tracks.withColumnRenamed("track_number", "id"), "id").select("track_id", "features")
+
+
+def fold_in(pairs: DataFrame, tracks: DataFrame, reg_param: float = 0.01) -> DataFrame:
+    """Taste vectors (user_id, features array<double>) that fit the listeners' ratings to fixed track vectors.
+
+    This is the step by which the model itself fits a listener, so new listeners
+    and new plays need no refit. ``pairs`` holds (user_id, track_id, rating) with
+    all ratings of each listener; tracks without a vector are ignored, and
+    listeners left without any get no row. A vector x minimises the squared errors plus
+    ``reg_param`` times the number of ratings times |x|².
+    """
+    rank = tracks.select(F.max(F.size("features"))).first()[0] or 0
+    rated = pairs.join(tracks, "track_id").withColumn("_y", F.transform("features", lambda value: value.cast("double")))
+    places = [(i, j) for i in range(rank) for j in range(i, rank)]
+    # Sums combine before the shuffle, so a listener with very many tracks costs no task more than others.
+    products = [F.sum(F.col("_y")[i] * F.col("_y")[j]) for i, j in places]
+    targets = [F.sum(F.col("_y")[i] * F.col("rating")) for i in range(rank)]
+    sums = rated.groupBy("user_id").agg(F.count("*").alias("n"), F.array(*products).alias("products"), F.array(*targets).alias("targets"))
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, columns = map(list, zip(*places))
+        for batch in batches:
+            n, products, targets = (batch.column(name) for name in ("n", "products", "targets"))
+            left = np.zeros((len(batch), rank, rank))
+            left[:, rows, columns] = left[:, columns, rows] = products.flatten().to_numpy().reshape(len(batch), -1)
+            left += reg_param * n.to_numpy()[:, None, None] * np.eye(rank)
+            found = np.linalg.solve(left, targets.flatten().to_numpy().reshape(len(batch), rank, 1))[:, :, 0]
+            yield pa.record_batch([batch.column("user_id"), pa.array(list(found), pa.list_(pa.float64()))], ["user_id", "features"])
+
+    return sums.mapInArrow(solve, "user_id long, features array<double>")
 
 
 def predict_pairs(pairs: DataFrame, users: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -140,6 +193,7 @@ def tune_als(
     seed: int = 43,
     fit_seed: int = 42,
     parallelism: int = 4,
+    numbers: IdNumbers | None = None,
 ) -> tuple[DataFrame, dict]:
     """Grid search on a repeatable validation part of the training pairs.
 
@@ -150,14 +204,17 @@ def tune_als(
     """
     grid = grid or DEFAULT_GRID
     spark = train.sparkSession
-    bucketed = with_numbers(train).withColumn("_vb", md5_bucket(seed, "user_id", "track_id"))
+    numbers = numbers or number_ids(train)
+    if "user_number" not in train.columns:
+        train = with_numbers(train, numbers)
+    bucketed = train.withColumn("_vb", md5_bucket(seed, "user_id", "track_id"))
     fit_part = bucketed.filter(F.col("_vb") >= validation_share).drop("_vb").persist()
     valid_part = bucketed.filter(F.col("_vb") < validation_share).drop("_vb").persist()
     settings = list(itertools.product(grid["rank"], grid["reg_param"], grid["max_iter"]))
 
     def evaluate(setting):
         rank, reg, iters = setting
-        model = fit_als(fit_part, rank=rank, max_iter=iters, reg_param=reg, seed=fit_seed)
+        model = fit_als(fit_part, rank=rank, max_iter=iters, reg_param=reg, seed=fit_seed, numbers=numbers)
         scored = predict_pairs(valid_part, user_factors(model), track_factors(model))
         row = regression_metrics(scored).first()
         return (int(rank), float(reg), int(iters), row["rmse"])

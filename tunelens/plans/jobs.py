@@ -10,7 +10,6 @@ Everything else is lazy: nothing runs until the caller acts on the result.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +29,13 @@ from tunelens.operators import (
     summaries,
 )
 from tunelens.plans.play_facts import rebuild_facts, shared_facts, shared_orphans
-from tunelens.plans.recommender import shared_recommender
-from tunelens.plans.workspace import ensure_checkpoint_dir, output_path
+from tunelens.plans.recommender import TrainedRecommender, shared_recommender
+from tunelens.plans.recommender import train_recommender as train
+from tunelens.plans.workspace import current_path, ensure_checkpoint_dir, output_path
 from tunelens.sources.sinks import write_json_lines, write_table, write_text_per_key
 from tunelens.sources.tables import Tables
-from tunelens.streaming.ingest import KeyedUpserts
 from tunelens.streaming.merge import FactsTable
+from tunelens.streaming.upserts import KeyedUpserts
 
 AS_OF = "2024-02-01"
 
@@ -44,14 +44,9 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
-def _output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Where ``job`` over ``data_dir`` writes: the same folder each time, so a rerun replaces its output."""
-    return output_path(spark, job, hashlib.sha256(data_dir.encode()).hexdigest()[:12])
-
-
 def _written(df: DataFrame, job: str, data_dir: str) -> DataFrame:
     """Write ``df`` as the current output of ``job`` and return it as written."""
-    path = _output_dir(df.sparkSession, job, data_dir)
+    path = current_path(df.sparkSession, job, data_dir)
     write_table(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -111,12 +106,12 @@ def select_target_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return quality.null_counts(t.plays, t.tracks, t.users)
+    return quality.null_counts(t.plays, t.tracks, t.users, shared_facts(spark, data_dir))
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return quality.table_shapes(t.plays, t.tracks, t.users)
+    return quality.table_shapes(t.plays, t.tracks, t.users, shared_facts(spark, data_dir))
 
 
 def duplicate_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +222,7 @@ def artist_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the feature table, the left-out event ids and the artist numbering."""
-    out_dir = out_dir or _output_dir(spark, "features", data_dir)
+    out_dir = out_dir or current_path(spark, "features", data_dir)
     facts = shared_facts(spark, data_dir)
     write_table(encoding.artist_index(facts), f"{out_dir}/artist_index")
     artists = spark.read.parquet(f"{out_dir}/artist_index")
@@ -283,13 +278,14 @@ def train_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_recommender(spark: SparkSession, data_dir: str, grid: dict | None = None, out_dir: str | None = None) -> DataFrame:
     """Grid search on validation pairs, refit the best setting on all training pairs, score it once."""
-    out_dir = out_dir or _output_dir(spark, "tuning", data_dir)
+    out_dir = out_dir or current_path(spark, "tuning", data_dir)
     trained = shared_recommender(spark, data_dir)
     split = trained.ratings
-    train = split.filter(F.col("part") == "train").select("user_id", "track_id", "rating")
+    training = split.filter(F.col("part") == "train")
     test = split.filter(F.col("part") == "test").select("user_id", "track_id", "rating")
-    table, best = model.tune_als(train, grid)
-    refit = model.fit_als(train, rank=best["rank"], max_iter=best["max_iter"], reg_param=best["reg_param"], seed=42)
+    numbers = trained.numbers
+    table, best = model.tune_als(training, grid, numbers=numbers)
+    refit = model.fit_als(training, numbers=numbers, rank=best["rank"], max_iter=best["max_iter"], reg_param=best["reg_param"], seed=42)
     write_table(model.user_factors(refit), f"{out_dir}/user_factors")
     write_table(model.track_factors(refit), f"{out_dir}/track_factors")
     scored = model.predict_pairs(
@@ -372,6 +368,25 @@ def backtest_recommendations(spark: SparkSession, data_dir: str, cutoff: str = "
     return backtest.hit_rates(by_model, new, "model").unionByName(backtest.hit_rates(by_chart, new, "popularity"))
 
 
+def fold_in_listeners(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01", k: int = 10) -> DataFrame:
+    """``k`` recommendations for every listener with plays loaded from ``cutoff`` on, by a model fitted before it.
+
+    Their vectors are fitted to the model's track vectors from all their plays,
+    which serves even listeners that the model has never seen.
+    """
+    facts = shared_facts(spark, data_dir)
+    seen_before = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
+    fitted = model.fit_als(model.ratings(facts.filter(seen_before)))
+    tracks = _written(model.track_factors(fitted), "fold-in/track-factors", data_dir)
+    since = facts.groupBy("user_id").agg((F.count_if(seen_before) == 0).alias("is_new"), F.count_if(~seen_before).alias("_later"))
+    touched = _written(since.filter("_later > 0").select("user_id", "is_new"), "fold-in/touched", data_dir)
+    plays = prepare.select_users(facts, touched)
+    users = _written(model.fold_in(model.ratings(plays), tracks), "fold-in/user-factors", data_dir)
+    catalogue = prepare.typed_tracks(_tables(spark, data_dir).tracks)
+    found = recommend.recommend_new_tracks(users, tracks, summaries.top_songs(plays, 5), catalogue, k)
+    return found.join(touched, "user_id").select("user_id", "rank", "track_id", "score", "title", "artist", "is_new")
+
+
 def recommend_requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = _tables(spark, data_dir).lookups.select("user_id").distinct()
     return _new_tracks(spark, data_dir, targets)
@@ -444,19 +459,28 @@ def latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profile_inputs(
-    spark: SparkSession, data_dir: str, facts: DataFrame | None = None, targets: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    facts: DataFrame | None = None,
+    targets: DataFrame | None = None,
+    taste: tuple[DataFrame, DataFrame, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """Inputs of profiles and reports, for all active listeners or only ``targets``."""
+    """Inputs of profiles and reports, for all active listeners or only ``targets``.
+
+    ``taste`` holds the listeners' vectors, the tracks' vectors and the matches, by default those of the shared recommender.
+    """
     t = _tables(spark, data_dir)
     facts = facts if facts is not None else shared_facts(spark, data_dir)
     if targets is not None:
         facts = prepare.select_users(facts, targets)
-    trained = shared_recommender(spark, data_dir)
+    if taste is None:
+        trained = shared_recommender(spark, data_dir)
+        taste = trained.user_factors, trained.track_factors, similar_listeners(spark, data_dir)
+    users, tracks, matches = taste
     recs = recommend.recommend_new_tracks(
-        trained.user_factors, trained.track_factors, summaries.top_songs(facts, 5), prepare.typed_tracks(t.tracks), 10,
+        users, tracks, summaries.top_songs(facts, 5), prepare.typed_tracks(t.tracks), 10,
         targets=facts.select("user_id").distinct(),
     )
-    matches = similar_listeners(spark, data_dir)
     if targets is not None:
         matches = prepare.select_users(matches, targets)
     return {
@@ -485,7 +509,7 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every profile as JSON Lines (nulls kept) and return the written records."""
-    out_dir = out_dir or _output_dir(spark, "profiles", data_dir)
+    out_dir = out_dir or current_path(spark, "profiles", data_dir)
     profiles = user_profiles(spark, data_dir)
     write_json_lines(profiles, out_dir)
     return spark.read.schema(profiles.schema).json(out_dir)
@@ -499,7 +523,7 @@ def user_reports(spark: SparkSession, data_dir: str, targets: DataFrame | None =
 
 def export_user_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None, per_user: bool = False) -> DataFrame:
     """Write all reports as JSON Lines (and one text file per user on request)."""
-    out_dir = out_dir or _output_dir(spark, "reports", data_dir)
+    out_dir = out_dir or current_path(spark, "reports", data_dir)
     table = user_reports(spark, data_dir)
     write_table(table, f"{out_dir}/table")
     written = spark.read.parquet(f"{out_dir}/table")
@@ -516,7 +540,7 @@ def report_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_report_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer every logged report request; write the answers and one text file per answered request."""
-    out_dir = out_dir or _output_dir(spark, "answers", data_dir)
+    out_dir = out_dir or current_path(spark, "answers", data_dir)
     t = _tables(spark, data_dir)
     requested = t.lookups.filter(F.col("endpoint") == "report").select("user_id").distinct()
     answers = reports.serve_report_requests(t.lookups, user_reports(spark, data_dir, requested), t.users)
@@ -545,51 +569,63 @@ def merge_play_facts(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def upsert_user_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Listener stats kept by upserts, with the date of the last batch that touched each.
 
-    Only listeners with facts of a later batch than their stored stats are
-    recomputed, so a rerun changes nothing, and one after a failure between the
-    merge and the upsert catches up.
+    Only listeners who gained facts since their stats were stored are
+    recomputed, whichever day the new plays belong to, so a rerun changes
+    nothing, and one after a failure between the merge and the upsert catches up.
     """
     out_dir = out_dir or _run_dir(spark, "stats")
     merged = _merged_by_day(spark, data_dir, out_dir).facts_with_batch()
     table = KeyedUpserts(spark, f"{out_dir}/user_stats", ["user_id"])
-    touched = merged.groupBy("user_id").agg(F.to_date(F.max("batch").cast("string"), "yyyyMMdd").alias("updated_through"))
+    through = F.to_date(F.max("batch").cast("string"), "yyyyMMdd").alias("updated_through")
+    touched = merged.groupBy("user_id").agg(through, F.count("*").alias("play_count"))
     current = table.current()
     if current is not None:
-        touched = touched.join(current.select("user_id", "updated_through"), ["user_id", "updated_through"], "left_anti")
-    stats = summaries.user_stats(prepare.select_users(merged, touched)).join(touched, "user_id")
-    table.upsert(stats, merged.agg(F.max("batch")).first()[0])
+        touched = touched.join(current, ["user_id", "updated_through", "play_count"], "left_anti")
+    touched = touched.drop("play_count").persist()
+    if not touched.isEmpty():
+        table.upsert(summaries.user_stats(prepare.select_users(merged, touched)).join(touched, "user_id"))
+    touched.unpersist()
     return table.current()
 
 
-def refresh_profiles_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_profiles_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 2) -> DataFrame:
     """Keep profiles and reports current as daily batches of plays arrive.
 
-    The play log is merged in LoadedAt-day batches: every day but the last
-    builds the initial facts, profiles and reports; the last day is then
-    merged and only the listeners it touched get their profile and report
-    recomputed (over all facts so far, with the model held fixed) and upserted
-    by user_id. Returns every current profile with its report and the batch
-    that last wrote it.
+    The play log is merged in LoadedAt-day batches. All days but the last
+    ``days`` build the initial facts, train the recommender and give everyone a
+    profile and a report. Then each further day is merged in turn. The listeners
+    it touched get a new taste vector, fitted to the unchanged track vectors, so
+    that even those first seen that day have recommendations and matches. Only
+    their rows, and those of listeners whose matches this changes, are computed
+    and upserted. Returns every current profile with its report and the day that
+    last wrote it (0 for the initial ones).
     """
     out_dir = out_dir or _run_dir(spark, "refresh")
     t = _tables(spark, data_dir)
-    day = F.date_format("LoadedAt", "yyyyMMdd").cast("long")
-    dated = t.plays.withColumn("_day", day)
-    last_day = dated.agg(F.max("_day")).first()[0]
+    dated = t.plays.withColumn("_day", F.date_format("LoadedAt", "yyyyMMdd").cast("long"))
+    last_days = sorted(row[0] for row in dated.select("_day").distinct().orderBy(F.desc("_day")).limit(days).collect())
     table = FactsTable(spark, f"{out_dir}/facts", t.tracks, t.users)
-    profiles = KeyedUpserts(spark, f"{out_dir}/profiles", ["user_id"])
+    vectors, matches, profiles = (KeyedUpserts(spark, f"{out_dir}/{name}", ["user_id"]) for name in ("vectors", "matches", "profiles"))
+
+    table.merge_many(dated.filter(~F.col("_day").isin(last_days)), "_day")
+    train(table.facts(), f"{out_dir}/model")
+    trained = TrainedRecommender(spark, f"{out_dir}/model")
 
-    def rebuild(facts: DataFrame, targets: DataFrame | None, batch: int) -> None:
-        i = _profile_inputs(spark, data_dir, facts, targets)
+    def rebuild(affected: DataFrame | None, day: int) -> None:
+        taste = vectors.current()
+        matches.upsert(matching.similar_listeners(taste, _names(spark, data_dir), 5, affected))
+        i = _profile_inputs(spark, data_dir, table.facts(), affected, (taste, trained.track_factors, matches.current()))
         report = reports.user_reports(i["names"], i["stats"], i["songs"], i["artists"], i["recommendations"], i["matches"], i["latest"])
         rows = _profiles_from(i).join(report.select("user_id", "report"), "user_id", "left")
-        profiles.upsert(rows, batch)
-
-    table.merge_many(dated.filter(F.col("_day") < last_day), "_day")
-    rebuild(table.facts(), None, 0)
-    new = table.merge(dated.filter(F.col("_day") == last_day).drop("_day"), int(last_day))
-    touched = new.select("user_id").distinct()
-    rebuild(table.facts(), touched, int(last_day))
-    log = spark.read.parquet(f"{out_dir}/profiles")
-    latest = log.groupBy("user_id").agg(F.max("batch").alias("batch"))
-    return log.join(latest, ["user_id", "batch"]).withColumnRenamed("batch", "refreshed_in_batch")
+        profiles.upsert(rows.withColumn("refreshed_in_batch", F.lit(day).cast("long")))
+
+    vectors.upsert(trained.user_factors.withColumn("features", F.col("features").cast("array<double>")))
+    rebuild(None, 0)
+    for day in last_days:
+        touched = table.merge(dated.filter(F.col("_day") == day).drop("_day"), day).select("user_id").distinct()
+        vectors.upsert(model.fold_in(model.ratings(prepare.select_users(table.facts(), touched)), trained.track_factors))
+        affected = matching.affected_by(touched, vectors.current(), matches.current(), 5)
+        path = f"{out_dir}/affected/{day}"
+        write_table(affected, path)
+        rebuild(spark.read.parquet(path), day)
+    return profiles.current()

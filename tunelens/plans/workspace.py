@@ -8,6 +8,7 @@ the iterations of matrix factorisation).
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,11 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([ensure_checkpoint_dir(spark), "tunelens", *parts])
 
 
+def current_path(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where ``job`` over ``data_dir`` writes: the same folder each time, so a rerun replaces or extends its output."""
+    return output_path(spark, job, hashlib.sha256(data_dir.encode()).hexdigest()[:12])
+
+
 def snapshot_path(spark: SparkSession, job: str, data_dir: str) -> str:
     """Where ``job`` keeps what it derives from the current plays, tracks and users.
 

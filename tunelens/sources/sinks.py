@@ -25,8 +25,11 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 def write_text_per_key(df: DataFrame, path: str, key: str, text_col: str) -> None:
     """Write each row's text to the file ``<path>/<key>.txt``, on any store that Arrow can reach.
 
-    Keys are unique and not null; files of the same keys are replaced.
+    Keys are unique and not null. Files of earlier runs are replaced, those of other keys too.
     """
+    # Spark's overwriting writer empties the folder; a table without partitions leaves no file in it.
+    nothing = df.sparkSession.createDataFrame([], "text string, part int").write.mode("overwrite").partitionBy("part")
+    nothing.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).text(path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(path) if ":" in path else (fs.LocalFileSystem(), path)

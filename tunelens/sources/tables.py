@@ -110,6 +110,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match ``pattern`` on whatever store it names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hadoop_path)
+    return [status.getPath().toString() for status in found or []]
+
+
 def table_path(spark: SparkSession, folder: str, table: str) -> str:
     """Where a table lies: ``<table>.csv`` if the folder has only that, else ``<table>.parquet``."""
     parquet, csv = (f"{folder.rstrip('/')}/{table}.{fmt}" for fmt in ("parquet", "csv"))

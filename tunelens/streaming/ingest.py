@@ -11,11 +11,11 @@ popularity tables are upserted for the keys the batch touched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tunelens.operators.summaries import track_popularity, user_stats
 from tunelens.sources.tables import PLAYS_SCHEMA
-from tunelens.streaming.merge import FactsTable, _has_batches
+from tunelens.streaming.merge import FactsTable
+from tunelens.streaming.upserts import KeyedUpserts
 
 
 def read_play_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -27,37 +27,6 @@ def read_play_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
     )
 
 
-class KeyedUpserts:
-    """A table kept current by upserting recomputed rows for touched keys.
-
-    Each batch writes the recomputed rows of its touched keys to its own
-    partition; the current table is, per key, the row of the latest batch.
-    Re-running a batch rewrites its own partition with the same rows.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema=None):
-        self.spark = spark
-        self.path = path
-        self.keys = keys
-        self.schema = schema
-
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        (
-            rows.withColumn("batch", F.lit(batch).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self.path)
-        )
-
-    def current(self) -> DataFrame | None:
-        if not _has_batches(self.spark, self.path):
-            return None
-        log = self.spark.read.parquet(self.path)
-        latest = log.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
-        return log.join(latest, [*self.keys, "batch"]).drop("batch")
-
-
 class IngestBatch:
     """The ``foreachBatch`` handler: merge plays, then upsert touched stats."""
 
@@ -71,10 +40,10 @@ class IngestBatch:
         all_facts = self.facts.facts()
         if self.stats is not None:
             touched = new.select("user_id").distinct()
-            self.stats.upsert(user_stats(all_facts.join(touched, "user_id", "left_semi")), int(batch_id))
+            self.stats.upsert(user_stats(all_facts.join(touched, "user_id", "left_semi")))
         if self.popularity is not None:
             touched = new.select("track_id").distinct()
-            self.popularity.upsert(track_popularity(all_facts.join(touched, "track_id", "left_semi")), int(batch_id))
+            self.popularity.upsert(track_popularity(all_facts.join(touched, "track_id", "left_semi")))
         new.unpersist()
 
 
