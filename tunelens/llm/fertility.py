@@ -82,10 +82,14 @@ class TokenTable(WordTable):
 
 
 def repeated_words(words: np.ndarray) -> int:
-    """Words inside 3-word windows that occur at least twice; ``words`` are numbers below 2 ** 21."""
+    """Words inside 3-word windows that occur at least twice; ``words`` are numbers from 0."""
     if len(words) < 4:
         return 0
-    windows = (words[:-2] << 42) | (words[1:-1] << 21) | words[2:]
+    kinds = int(words.max()) + 1
+    pairs = words[:-1] * kinds + words[1:]
+    if kinds >= 1 << 21:  # three such numbers don't fit 64 bits
+        pairs = np.unique(pairs, return_inverse=True)[1]
+    windows = pairs[:-1] * kinds + words[2:]
     order = np.argsort(windows, kind="stable")
     equal = windows[order][1:] == windows[order][:-1]
     inside = np.zeros(len(words), bool)
