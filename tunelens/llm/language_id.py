@@ -23,8 +23,9 @@ from tunelens.llm.tables import chance, without
 from tunelens.llm.words import WordTable
 
 ORDER = 4
-#: Labelled documents per language that the models learn from, and as many that calibrate rejection.
-SAMPLE = 500
+#: Labelled documents per language that the models learn from, and as many others that calibrate rejection; in a
+#: language with fewer than twice as many, this share calibrates.
+SAMPLE, CALIBRATION_SHARE = 500, 0.25
 #: Standard deviations above the mean cross-entropy of calibration texts that are still accepted,
 #: and nats per letter, over the root of their number, that short texts may lie above that.
 ACCEPTED_DEVIATIONS, SHORT_TEXT_NATS = 8.0, 4.0
@@ -182,18 +183,19 @@ def _entropies(docs: DataFrame, address: str) -> DataFrame:
 def fit(docs: DataFrame, sample: int = SAMPLE) -> tuple[str | None, dict[str, tuple[float, float]]]:
     """Models from labelled ``docs`` (doc_id, text, lang), and the mean and deviation of cross-entropy in each language.
 
-    Uses two samples of about ``sample`` whole documents per language; ``None``
-    stands for the models if no labelled text has a letter.
+    Uses two samples of about ``sample`` whole documents per language, which have
+    none in common; ``None`` stands for the models if no labelled text has a letter.
     """
     labelled = docs.filter("lang is not null and text is not null").select("doc_id", "text", F.col("lang").cast("string"))
     sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}  # one row per language
     if not sizes:
         return None, {}
-    share = F.lit(0.0)
+    learnt = calibrating = F.lit(0.0)
     for language, size in sizes.items():
-        share = F.when(F.col("lang") == language, min(1.0, sample / size)).otherwise(share)
-    drawn = lambda seed: labelled.filter(chance("doc_id", F.lit(seed)) < share)
-    words = drawn(1).select("lang", F.explode(F.split("text", r"\s+")).alias("word")).groupBy("lang", "word").count()
+        learnt = F.when(F.col("lang") == language, min(1 - CALIBRATION_SHARE, sample / size)).otherwise(learnt)
+        calibrating = F.when(F.col("lang") == language, min(max(CALIBRATION_SHARE, 1 - sample / size), sample / size)).otherwise(calibrating)
+    place = chance("doc_id", F.xxhash64("text"))
+    words = labelled.filter(place < learnt).select("lang", F.explode(F.split("text", r"\s+")).alias("word")).groupBy("lang", "word").count()
     counts: dict[str, dict[str, int]] = {}
     for language, word, count in zip(*(column.to_pylist() for column in words.toArrow().columns)):
         if any(map(str.isalpha, word)):
@@ -201,7 +203,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> tuple[str | None, dict[str, tu
     if not counts:
         return None, {}
     address = CharacterModels.fit(counts).save(new_folder(docs.sparkSession, "language-models"))
-    known = _entropies(drawn(2).select("lang", "text"), address).filter(f"lang = lang_pred and letters >= {SCORED_LETTERS}")
+    known = _entropies(labelled.filter(place >= 1 - calibrating).select("lang", "text"), address).filter(f"lang = lang_pred and letters >= {SCORED_LETTERS}")
     spread = known.groupBy("lang").agg(F.avg("entropy"), F.coalesce(F.stddev("entropy"), F.lit(0.0))).collect()
     return address, {language: (mean, deviation) for language, mean, deviation in spread}
 
