@@ -16,8 +16,12 @@ START, END = "<|im_start|>", "<|im_end|>"
 PART_TURNS = 128
 
 
+def _safe(name: Column) -> Column:
+    return F.regexp_replace(name, r"[^\p{L}\p{N}_-]+", "_")
+
+
 def _header(speaker: Column, name: Column) -> Column:
-    safe = F.regexp_replace(name, r"[^\p{L}\p{N}_-]+", "_")
+    safe = F.coalesce(F.col("numbered")[name], _safe(name))
     other = F.when(name == SYSTEM, F.lit(f"{START}{SYSTEM}\n")).otherwise(F.concat(F.lit(f"{START}user name="), safe, F.lit("\n")))
     return F.when(name == speaker, F.lit(f"{START}assistant\n")).otherwise(other)
 
@@ -32,7 +36,8 @@ def perspectives(turns: DataFrame) -> DataFrame:
 
     Repeated rows count once; turns with equal numbers are ordered by role and
     text, those without a number come first. Null texts are empty, null roles are
-    one speaker, ``NAMELESS``. Dialogues with system turns only have no speaker
+    one speaker, ``NAMELESS``. Names keep letters, digits, ``_`` and ``-``; speakers whose
+    names would become equal are told apart by a point and a number. Dialogues with system turns only have no speaker
     and no rows. Marks inside a text are broken up.
     """
     body = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|", "< |")
@@ -45,6 +50,11 @@ def perspectives(turns: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("place", "name", "body"))).alias("turns"))
     )
     speakers = read.filter(F.col("name") != SYSTEM).select(F.col("conv_id").alias("of"), F.col("name").alias("speaker")).distinct()
+    # A dialogue's speakers are few beside its turns; most dialogues have no equal names and no row here.
+    alike = speakers.withColumn("number", F.row_number().over(Window.partitionBy("of", _safe(F.col("speaker"))).orderBy("speaker"))).filter("number > 1")
+    names = F.struct("speaker", F.concat_ws(".", _safe(F.col("speaker")), "number"))
+    numbered = alike.groupBy(F.col("of").alias("in")).agg(F.map_from_entries(F.collect_list(names)).alias("numbered"))
+    speakers = speakers.join(numbered, F.col("of").eqNullSafe(F.col("in")), "left").drop("in")
     rows = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of"))).withColumn(
         "rendered",
         F.transform("turns", lambda t: F.struct(
