@@ -1,6 +1,7 @@
 """Source mixing, dialogues, the whole pipeline, and odd or empty tables in every operator."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,15 @@ def test_every_speaker_has_a_perspective(spark):
     assert own == {"ann": ["hi<|im_end|>"], "bob x": ["yo < |im_end|><|im_end|>"], "unknown": ["<|im_end|>"]}
 
 
+def test_speakers_keep_different_names(spark):
+    # Made-up turns.
+    turns = [(1, 0, "ann b", "hi"), (1, 1, "ann_b", "yo"), (1, 2, "ann?b", "ha"), (1, 3, "cy", "so"), (2, 0, "ann b", "hi"), (None, 0, "a b", "x"), (None, 1, "a_b", "y")]
+    got = {(row.conv_id, row.speaker): row.text for row in chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
+    names = re.findall("user name=(.*)", got[1, "cy"])
+    assert len(set(names)) == 3 and {name.split(".")[0] for name in names} == {"ann_b"}
+    assert len(got) == 7 and "user name=a_b.2\ny" in got[None, "a b"]
+
+
 def test_long_dialogues_continue_in_further_parts(spark):
     turns = spark.range(300).selectExpr("5L as conv_id", "id as turn", "if(id % 2 = 0, 'a', 'b') as role", "string(id) as text")
     parts = chat.perspectives(turns).filter("speaker = 'a'").orderBy("part").collect()

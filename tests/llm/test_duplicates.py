@@ -121,3 +121,11 @@ def test_short_lines_and_scripts_without_spaces(spark):
     docs = [(i, f"{notice}\n\n{chinese}\n{i}\nYes\nOwn{chr(97 + i)}") for i in range(14)]
     got = {row.doc_id: row.text for row in line_templates.drop_recurring_lines(spark.createDataFrame(docs, DOCS)).collect()}
     assert got == {0: docs[0][1]} | {i: f"\n{i}\nYes\nOwn{chr(97 + i)}" for i in range(1, 14)}
+
+
+def test_sentences_that_start_alike_are_no_template(spark):
+    # Made-up sentences, each in one document.
+    ends = "why how him her them when where what whom enough yet it".split()
+    docs = [(i, f"I do not know {end}\nThe people of the old town came to know {end}") for i, end in enumerate(ends)]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(docs, DOCS))
+    assert got.filter("n_dropped > 0").count() == 0

@@ -4,7 +4,8 @@ As in log parsing, a tree of fixed depth sorts lines by their number of tokens
 and their first tokens, with digits masked. A line that recurs in enough
 documents is a template as it stands. Lines of a leaf also share a template if
 the most common tokens at their places, enough to be most of the line, are the
-same. The values of a variable field are each in fewer lines than the fixed
+same, and so is the last token: sentences often start alike, but a variable field
+has fixed text after it. The values of a variable field are each in fewer lines than the fixed
 tokens around them, however many lines there are, so they rank last.
 Lines of recurring templates stay in the first document and go in all others.
 """
@@ -22,8 +23,10 @@ DEPTH = 3
 LEAST_DOCUMENTS = 3
 #: Fixed tokens from which two documents suffice, as so long a passage doesn't recur by chance.
 LONG_TOKENS = 20
-#: Shorter lines recur by chance more often: they have no variable fields, and each token less doubles the documents asked for.
+#: Shorter lines recur by chance more often: each token less doubles the documents asked for.
 SHORT_TOKENS = 5
+#: Fewest tokens of a line with variable fields. Shorter sentences differ in one word or two without being of one make.
+FIELD_TOKENS = 8
 #: In scripts without spaces, two characters (Chinese, Japanese) or four (Thai, Lao, Tibetan, Burmese, Khmer) count as a token.
 UNSPACED = r"([\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]{1,2}|[\u0E00-\u109F\u1780-\u17FF]{1,4}) ?"
 #: Share of a line's tokens that a template with variable fields must fix.
@@ -61,12 +64,13 @@ def _templates(same: DataFrame) -> DataFrame:
     """Rows (leaf, key, fixed, template) of the different lines ``same`` that share most tokens with others of their leaf."""
     enough = F.ceil(FIXED_SHARE * F.size("tokens")) - DEPTH
     rest = F.slice("tokens", DEPTH + 1, F.greatest(F.size("tokens"), F.lit(DEPTH + 1)))
-    fields = same.filter(F.size("tokens") >= SHORT_TOKENS).select("leaf", "key", enough.alias("enough"), F.posexplode(rest).alias("place", "token"))
-    fields = fields.select("leaf", "key", "enough", F.xxhash64("place", "token").alias("token"))
+    last = F.xxhash64(F.element_at("tokens", -1))
+    fields = same.filter(F.size("tokens") >= FIELD_TOKENS).select("leaf", "key", last.alias("last"), enough.alias("enough"), F.posexplode(rest).alias("place", "token"))
+    fields = fields.select("leaf", "key", "last", "enough", F.xxhash64("place", "token").alias("token"))
     common = saved(fields.groupBy("leaf", "token").agg(F.count("*").alias("lines")).filter("lines > 1"), "common-tokens")
-    ranked = fields.join(common, ["leaf", "token"]).groupBy("leaf", "key", "enough").agg(F.sort_array(F.collect_list(F.struct("lines", "token")), asc=False).alias("found"))
+    ranked = fields.join(common, ["leaf", "token"]).groupBy("leaf", "key", "last", "enough").agg(F.sort_array(F.collect_list(F.struct("lines", "token")), asc=False).alias("found"))
     core = F.slice("found.token", 1, F.col("enough").cast("int"))
-    return saved(ranked.filter(F.size("found") >= F.col("enough")).select("leaf", "key", (F.col("enough") + DEPTH).alias("fixed"), F.xxhash64(core).alias("template")), "templates")
+    return saved(ranked.filter(F.size("found") >= F.col("enough")).select("leaf", "key", (F.col("enough") + DEPTH).alias("fixed"), F.xxhash64("last", core).alias("template")), "templates")
 
 
 def _recurring(lines: DataFrame) -> DataFrame:
