@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tunelens.llm.tables import broadcast_if_small, saved
-from tunelens.llm.words import WordTable
+from tunelens.llm.words import WordTable, remembered
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -99,16 +98,11 @@ def repeated_words(words: np.ndarray) -> int:
     return int(inside.sum())
 
 
-@lru_cache(1)
-def _table(vocabulary: str) -> TokenTable:
-    return TokenTable(vocabulary)
-
-
 def text_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Rows ``COUNTS``, one per row of ``docs`` (doc_id, lang, text); null texts have no words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(vocabulary)
+        table = remembered(TokenTable, vocabulary)
         for batch in batches:
             for start in range(0, len(batch), 500):
                 texts = [text or "" for text in batch.column(2)[start : start + 500].to_pylist()]

@@ -6,8 +6,8 @@ import numpy as np
 
 #: Longest code in bits; decoding uses a table of 2 ** LIMIT entries.
 LIMIT = 18
-#: Ids between two checkpoints.
-BLOCK = 1024
+#: Ids between two checkpoints, and ids packed at once.
+BLOCK, SLICE = 1024, 1 << 18
 
 
 def code_lengths(counts: np.ndarray, limit: int = LIMIT) -> np.ndarray:
@@ -50,14 +50,22 @@ class Encoder:
 
     def pack(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words, and the bit offset of every ``BLOCK``-th id."""
-        lengths = self.lengths[ids]
-        ends = np.cumsum(lengths)
-        starts = ends - lengths
-        window = self.codes[ids] << (64 - (starts & 31) - lengths).astype(np.uint64)
-        size = (int(ends[-1]) >> 5) + 2 if len(ids) else 0
-        # Codes don't overlap, so sums of up to 32 bits, exact in doubles, put them together.
-        words = np.bincount(starts >> 5, window >> np.uint64(32), size) + np.bincount((starts >> 5) + 1, window & np.uint64(0xFFFFFFFF), size)
-        return words.astype(np.uint32), starts[::BLOCK]
+        counts = np.bincount(ids, minlength=len(self.lengths))
+        words, checkpoints, bits = np.zeros((int(counts @ self.lengths) >> 5) + 2, np.uint32), [np.empty(0, np.int64)], 0
+        for first in range(0, len(ids), SLICE):
+            part = ids[first : first + SLICE]
+            lengths = self.lengths[part]
+            ends = np.cumsum(lengths) + bits
+            starts = ends - lengths
+            window = self.codes[part] << (64 - (starts & 31) - lengths).astype(np.uint64)
+            place, size = (starts >> 5) - (bits >> 5), (int(ends[-1]) >> 5) - (bits >> 5) + 2
+            # Codes don't overlap, so sums of up to 32 bits, exact in doubles, put them together.
+            sums = np.bincount(place, window >> np.uint64(32), size) + np.bincount(place + 1, window & np.uint64(0xFFFFFFFF), size)
+            at = bits >> 5
+            words[at : at + size] += sums.astype(np.uint32)[: len(words) - at]
+            checkpoints.append(starts[::BLOCK])
+            bits = int(ends[-1])
+        return words if len(ids) else words[:0], np.concatenate(checkpoints)
 
 
 class Decoder:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tunelens.llm.files import new_folder, read_file, write_file
 from tunelens.llm.tables import chance, without
-from tunelens.llm.words import WordTable
+from tunelens.llm.words import WordTable, remembered
 
 ORDER = 4
 #: Labelled documents per language that the models learn from, and as many others that calibrate rejection; in a
@@ -152,7 +151,6 @@ class ScoreTable(WordTable):
         return self.models.score(words)
 
 
-@lru_cache(1)
 def _table(address: str) -> ScoreTable:
     return ScoreTable(CharacterModels.load(address))
 
@@ -162,7 +160,7 @@ def _entropies(docs: DataFrame, address: str) -> DataFrame:
     names = docs.columns[:-1]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(address)
+        table = remembered(_table, address)
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch[start : start + 500]

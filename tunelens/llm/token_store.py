@@ -12,7 +12,6 @@ import os
 import struct
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -26,14 +25,15 @@ from tokenizers import Tokenizer
 from tunelens.llm import huffman
 from tunelens.llm.files import new_folder, read_file, remove_folder, write_file
 from tunelens.llm.tables import broadcast_if_small, saved, spread
+from tunelens.llm.words import remembered
 
 END_ID = 2
 #: Ids after which a file is closed; a longer document still stays in one file.
 FILE_IDS = 1 << 22
 #: Files that one task packs or reads.
 FILES_PER_TASK = 4
-#: Distinct words whose ids a Python process remembers.
-CACHED_WORDS = 1_000_000
+#: Distinct words after which a Python process keeps only those that it meets again; it remembers at most twice as many.
+CACHED_WORDS = 400_000
 
 MAGIC = b"TLHUFF01"
 HEADER = "<8s4q"
@@ -54,26 +54,33 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.line_feed = self._ids(["\n"])[0]
+        space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]
+        #: Whether an id starts with a space or line feed, as the first one of a part does and no other.
+        self.opens = np.zeros(1 << 16, bool)
+        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(space)]] = True
+        self.opens[np.frombuffer(self.line_feed, "<u2")] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("H", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, parts: set[str]) -> None:
         """Remember the ids of the parts that stand alone: they have no white space at their ends but their line feed."""
-        lines = [part for part in parts if part[:1] == "\n" and part[1:] and part[1:] == part[1:].strip()]
-        self.known.update(zip(lines, self._ids(lines)))
-        # All other words are encoded as one text with a word a line.
-        words = [part for part in parts if part and part == part.strip()]
-        if words:
-            ids = self._ids([" " + "\n ".join(words) + "\n"])[0]
-            ends = np.flatnonzero(np.frombuffer(ids, "<u2") == np.frombuffer(self.line_feed, "<u2")[0]) * 2
-            self.known.update(zip(words, map(ids.__getitem__, map(slice, [0, *(ends[:-1] + 2).tolist()], ends.tolist())), strict=True))
+        again = parts.intersection(self.earlier)
+        self.known.update(zip(again, map(self.earlier.__getitem__, again)))
+        parts = parts - again
+        alone = [part for part in parts if part.removeprefix("\n") and part.removeprefix("\n") == part.removeprefix("\n").strip()]
+        if alone:
+            # All are encoded as one text.
+            ids = self._ids(["".join([part if part[0] == "\n" else f" {part}" for part in alone])])[0]
+            starts = np.flatnonzero(self.opens[np.frombuffer(ids, "<u2")]) * 2
+            self.known.update(zip(alone, map(ids.__getitem__, map(slice, starts.tolist(), [*starts[1:].tolist(), len(ids)])), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as 16-bit numbers."""
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+            self.earlier, self.known = self.known, {}
         # A line feed before the text makes its first word a part like all others.
         split = [f"\n{text}".replace("\n", " \n").split(" ")[1:] for text in texts]
         self._learn(set(chain.from_iterable(split)).difference(self.known))
@@ -86,17 +93,11 @@ class TextEncoder:
             return self._ids([text])[0]
 
 
-@lru_cache(1)
-def _encoder(path: str) -> TextEncoder:
-    """The process's encoder, so that its words serve later tasks too."""
-    return TextEncoder(path)
-
-
 def _tokenize(docs: DataFrame, tokenizer: str, folder: str) -> DataFrame:
     """Write the ids of ``docs`` in order to plain files; rows ``FILES`` with the counts of the ids in each."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, part, size = _encoder(tokenizer), TaskContext.get().partitionId(), 0, 0
+        encoder, shard, part, size = remembered(TextEncoder, tokenizer), TaskContext.get().partitionId(), 0, 0
         doc_ids, ids = [], []
 
         def closed() -> pa.RecordBatch:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -11,6 +13,12 @@ MOST_WORDS = 400_000
 MOST_CHARACTERS = 40_000_000
 
 
+@lru_cache(1)
+def remembered(make: Callable, source: str):
+    """``make(source)``, kept for later tasks of the process until one needs another: only one such table is in memory."""
+    return make(source)
+
+
 class WordTable:
     """One row of numbers per distinct word, computed when a word is first met."""
 
