@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 RAW_TABLES = ["plays", "tracks", "users", "lookups", "responses"]
@@ -23,6 +24,8 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(map(_norm, v))
     if isinstance(v, float):
         if math.isnan(v):
             return None

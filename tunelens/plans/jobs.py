@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from tunelens.operators import (
     approx,
+    artists,
     backtest,
     encoding,
     features,
+    lapses,
     matching,
     model,
     prepare,
@@ -192,6 +194,13 @@ def artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.artist_reach(shared_facts(spark, data_dir))
 
 
+def unify_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the catalogue's tracks with one name per artist; return every artist's spellings, tracks, plays and listeners."""
+    tracks = _tables(spark, data_dir).tracks
+    named = _written(artists.one_name_each(tracks), "unified-catalogue", data_dir)
+    return artists.unified_artists(tracks, named, shared_facts(spark, data_dir))
+
+
 def top_tracks_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.top_tracks_overall(shared_facts(spark, data_dir), 100)
 
@@ -346,6 +355,24 @@ def recommend_new_tracks(spark: SparkSession, data_dir: str, exclude: str = "top
     return _new_tracks(spark, data_dir, exclude=exclude)
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recommended new track beside the played track that it resembles most."""
+    trained = shared_recommender(spark, data_dir)
+    catalogue = prepare.typed_tracks(_tables(spark, data_dir).tracks)
+    return recommend.explain_recommendations(_new_tracks(spark, data_dir), trained.ratings, trained.track_factors, catalogue)
+
+
+def predict_lapses(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
+    """How likely each listener is to stop after ``cutoff``, with the weights and the loss on unseen listeners written."""
+    listeners = _written(lapses.listeners_before(shared_facts(spark, data_dir), cutoff), "lapses/listeners", data_dir)
+    fitted = lapses.fit_lapses(listeners)
+    rows = [("intercept", None, None, fitted.intercept), *zip(lapses.FEATURES, fitted.means, fitted.deviations, fitted.weights)]
+    write_table(spark.createDataFrame(rows, "feature string, mean double, deviation double, weight double"), current_path(spark, "lapses/weights", data_dir))
+    predictions = lapses.lapse_probabilities(listeners, fitted)
+    write_table(lapses.log_loss(predictions), current_path(spark, "lapses/log-loss", data_dir))
+    return predictions
+
+
 def recommend_unheard_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten tracks per trained listener among all they never played."""
     return _new_tracks(spark, data_dir, exclude="heard")
