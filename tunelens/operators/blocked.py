@@ -23,8 +23,8 @@ from tunelens.operators.topk import rank_within
 
 #: Most vectors in a block.
 BLOCK_ROWS = 32_768
-#: Pairs that are worth a task of their own: comparing fewer costs less than copying the right side.
-TASK_PAIRS = 1 << 27
+#: Left vectors and pairs that are worth a task of their own: comparing fewer costs too little beside copying the right side.
+TASK_ROWS, TASK_PAIRS = 4096, 1 << 27
 #: Left and right vectors multiplied at once.
 LEFT_SLICE, RIGHT_SLICE = 1024, 2048
 RESULT = "_lid long, rank int, _rid long, score double"
@@ -169,7 +169,7 @@ def top_k_inner_product(
         lhs = lhs.join(out, "_id", "left")
     # Block counts per group: one small row per group, broadcast to both sides.
     tasks = 2 * left.sparkSession.sparkContext.defaultParallelism
-    wanted = F.least(F.lit(tasks), F.ceil(F.col("_cl") * F.col("_cr") / TASK_PAIRS))
+    wanted = F.least(F.lit(tasks), F.ceil(F.col("_cl") / TASK_ROWS), F.ceil(F.col("_cl") * F.col("_cr") / TASK_PAIRS))
     sizes = lhs.groupBy("_g").agg(F.count("*").alias("_cl")).join(rhs.groupBy("_g").agg(F.count("*").alias("_cr")), "_g").select(
         "_g", F.greatest(F.ceil(F.col("_cl") / block_rows), wanted).cast("int").alias("_nl"), F.ceil(F.col("_cr") / block_rows).cast("int").alias("_nr")
     )
