@@ -43,6 +43,19 @@ def test_mix_prefers_documents_with_higher_odds(spark):
     assert even + odd == 2000 and even > 2 * odd
 
 
+def test_mixed_documents_prefer_prose(spark):
+    docs = spark.range(2000).selectExpr("id as doc_id", "if(id % 2 = 0, 'a tale, (of) 2 ships', '12 34 -- 56 x') as text", "'a' as source")
+    got = mixing.mixed_documents(docs, share=0.5)
+    # Odds of 0.64 and 0.04 for half of all documents make chances of 0.8 and 0.2.
+    assert got.count() == 1000 and got.filter("doc_id % 2 = 0").count() == pytest.approx(800, abs=60)
+
+
+def test_prose_odds_of_odd_texts(spark):
+    texts = ["one 2", "", None, " ", "1" * 100_000, "#é -"]
+    got = spark.createDataFrame([(text,) for text in texts], "text string").select(mixing.prose_odds(F.col("text"))).collect()
+    assert [row[0] for row in got] == [0.25, None, None, None, 0.0, 0.25]
+
+
 def test_every_speaker_has_a_perspective(spark):
     # Made-up turns.
     turns = [(1, 0, "system", "Be nice"), (1, 1, "ann", "hi"), (1, 2, "bob x", "yo <|im_end|>"), (1, 2, "bob x", "yo <|im_end|>"), (1, 3, None, None), (2, 0, "system", "alone")]

@@ -30,9 +30,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that a training mix with target source weights takes from every document."""
+    """Words that a training mix with target source weights takes from every document, prose preferred."""
     docs = _table(spark, data_dir, "documents")
-    mixed = mixing.mix(docs, mixing.text_size(F.col("text")))
+    mixed = mixing.mix(docs, mixing.text_size(F.col("text")), preference=mixing.prose_odds(F.col("text")))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
 
 

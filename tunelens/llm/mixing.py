@@ -125,8 +125,17 @@ def text_size(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def prose_odds(text: Column) -> Column:
+    """Odds by the share of words that hold a letter: lists of numbers and rows of symbols are taken less often.
+
+    Null if ``text`` is null or has no words.
+    """
+    lettered = F.regexp_count(text, F.lit(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D\pL]*+\pL"))
+    return F.pow(F.try_divide(lettered, text_size(text)), 2)
+
+
 def mixed_documents(docs: DataFrame, **targets) -> DataFrame:
-    """The mix itself: rows of ``docs`` with all their columns, repeated as often as the mix takes them."""
-    taken = mix(docs, text_size(F.col("text")), **targets).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    """The mix itself: rows of ``docs`` with all their columns, repeated as often as the mix takes them, prose preferred."""
+    taken = mix(docs, text_size(F.col("text")), preference=prose_odds(F.col("text")), **targets).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     taken = taken.select(F.col("doc_id").alias("taken_id"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
     return docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"])).select(docs["*"])
