@@ -24,12 +24,14 @@ from tunelens.operators import (
     lapses,
     matching,
     model,
+    pairing,
     prepare,
     quality,
     recommend,
     reports,
     summaries,
 )
+from tunelens.plans.catalogue import LabelledPlays
 from tunelens.plans.play_facts import rebuild_facts, shared_facts, shared_orphans
 from tunelens.plans.recommender import TrainedRecommender, shared_recommender
 from tunelens.plans.recommender import train_recommender as train
@@ -443,6 +445,12 @@ def mutual_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.mutual_matches(best_match(spark, data_dir))
 
 
+def pair_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write pairs that give every listener exactly one partner, the most similar first."""
+    pairs = pairing.pair_listeners(shared_recommender(spark, data_dir).user_factors)
+    return _written(pairing.attach_names(pairs, _names(spark, data_dir)), "listener-pairs", data_dir)
+
+
 def compatibility_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.compatibility_scores(
         _tables(spark, data_dir).responses, shared_recommender(spark, data_dir).user_factors, best_match(spark, data_dir)
@@ -593,6 +601,19 @@ def merge_play_facts(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _merged_by_day(spark, data_dir, out_dir).facts()
 
 
+def apply_catalogue_changes(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Bring the plays kept in ``out_dir`` in line with the current catalogue and customer list; return what changed.
+
+    The first run for a folder only writes the plays. Later runs admit, correct or
+    remove facts without reading the play log.
+    """
+    t = _tables(spark, data_dir)
+    kept = LabelledPlays(spark, out_dir)
+    if not kept.plays.versions():
+        kept.start(t.plays, t.tracks, t.users)
+    return kept.apply(t.tracks, t.users)
+
+
 def upsert_user_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Listener stats kept by upserts, with the date of the last batch that touched each.
 
