@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 
 from pyspark.sql import functions as F
@@ -34,6 +35,16 @@ def test_merge_batches_and_replay(spark, tmp_path):
     assert {r.event_id for r in table.orphans().collect()} == {10, 12, 13}
 
 
+def test_a_merge_reads_only_its_own_batch_back(spark, tmp_path, capsys):
+    plays, tracks, users = golden_tables(spark)
+    table = FactsTable(spark, str(tmp_path / "merged"), tracks, users)
+    table.merge(plays.filter("EventID <= 4"), 1)
+    new = table.merge(plays.filter("EventID > 4"), 2)
+    assert new.count() > 0
+    new.explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*batch#\d+L? = 2\)", capsys.readouterr().out)
+
+
 def test_bulk_merge_equals_sequential(spark, tmp_path):
     plays, tracks, users = golden_tables(spark)
     tagged = plays.withColumn("_b", (F.col("EventID") % 3).cast("long"))
