@@ -45,6 +45,22 @@ def test_a_merge_reads_only_its_own_batch_back(spark, tmp_path, capsys):
     assert re.search(r"PartitionFilters: \[[^\]]*batch#\d+L? = 2\)", capsys.readouterr().out)
 
 
+def test_a_merge_reads_its_batch_once_to_count_and_once_to_write(spark, tmp_path):
+    plays, tracks, users = golden_tables(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    table = FactsTable(spark, str(tmp_path / "merged"), tracks, users)
+    table.merge(plays.filter("EventID <= 4"), 1)
+    second = plays.filter("EventID > 4")
+    table.merge(second.mapInArrow(counted, PLAYS_SCHEMA), 2)
+    assert read.value == 2 * second.count()
+
+
 def test_bulk_merge_equals_sequential(spark, tmp_path):
     plays, tracks, users = golden_tables(spark)
     tagged = plays.withColumn("_b", (F.col("EventID") % 3).cast("long"))

@@ -36,7 +36,7 @@ class IngestBatch:
         self.popularity = popularity
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        new = self.facts.merge(batch_df, int(batch_id), skip_applied=False).persist()
+        new = self.facts.merge(batch_df, int(batch_id), skip_applied=False)
         all_facts = self.facts.facts()
         if self.stats is not None:
             touched = new.select("user_id").distinct()
@@ -44,7 +44,6 @@ class IngestBatch:
         if self.popularity is not None:
             touched = new.select("track_id").distinct()
             self.popularity.upsert(track_popularity(all_facts.join(touched, "track_id", "left_semi")))
-        new.unpersist()
 
 
 def run_ingest(
