@@ -72,6 +72,34 @@ def test_network_gradients():
         assert gradients[name][at] == pytest.approx((losses[0] - losses[1]) / 2e-5, rel=1e-4, abs=1e-8)
 
 
+def test_network_gradients_inside_classes():
+    network, random_state = recurrent_lm.GatedNetwork(), np.random.default_rng(0)
+    network.arrays = {name: array.astype(float) for name, array in network.arrays.items()}
+    first = 1 + recurrent_lm.OWN_CLASSES
+    tokens = first + random_state.integers(0, 2, (9, 4)) + recurrent_lm.CLASSES * random_state.integers(0, 3, (9, 4))
+    state = random_state.normal(size=(4, recurrent_lm.STATE))
+    gradients = network.gradients(tokens, state)[0]
+    for name, at in [("words", (0, 3, 1)), ("words", (1, 5, 0)), ("words", (1, 2, 9)), ("inputs", (tokens[2, 1], 7)), ("inputs", (tokens[0, 0], 40)), ("state", (3, 20))]:
+        array, losses = network.arrays[name], []
+        for change in (1e-5, -2e-5):
+            array[at] += change
+            losses.append(network.gradients(tokens, state)[2])
+        array[at] += 1e-5
+        assert gradients[name][at] == pytest.approx((losses[0] - losses[1]) / 2e-5, rel=1e-4, abs=1e-8) and gradients[name][at] != 0
+
+
+def test_words_of_a_class_follow_the_words_before(spark):
+    # Made-up texts: "axyz" and "bxyz" share a class by ending, and only the word before tells which of them comes.
+    pick, frequent = random.Random(5), [f"w{i}" for i in range(recurrent_lm.OWN_CLASSES)]
+    pairs = {"xleft": "axyz", "xright": "bxyz"}
+    text = lambda: " ".join(" ".join([*pick.sample(frequent, 6), left, pairs[left]]) for left in pick.choices(list(pairs), k=12))
+    texts = [text() for _ in range(600)]
+    odd = " ".join(f"xleft {right}" for right in ["bxyz"] * 12), " ".join(f"xleft {right}" for right in ["axyz"] * 12)
+    docs = spark.createDataFrame([*enumerate(texts), (1000, odd[0]), (1001, odd[1])], "doc_id long, text string")
+    got = {row.doc_id: row for row in recurrent_lm.log_likelihood(docs, F.col("doc_id") < 600).filter("doc_id >= 1000").collect()}
+    assert got[1001].score - got[1000].score > got[1001].base_score - got[1000].base_score + 3
+
+
 def test_likelihoods_of_whole_texts(spark, monkeypatch):
     monkeypatch.setattr(recurrent_lm, "COMMON_WORDS", 30)
     docs = _invented(spark)
